@@ -12,4 +12,12 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def reference_queries() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Query name -> SQL.  Files starting with ``_`` hold shared CTEs, spliced in by name."""
+    parts = {p.stem[1:]: p.read_text().strip() for p in SQL_DIR.glob("_*.sql")}
+    out = {}
+    for p in sorted(SQL_DIR.glob("[!_]*.sql")):
+        text = p.read_text()
+        for name, body in parts.items():
+            text = text.replace("{" + name + "}", body)
+        out[p.stem] = text
+    return out
