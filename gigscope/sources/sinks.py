@@ -60,12 +60,15 @@ def write_dictionary_csv(dictionary: DataFrame, path: str) -> None:
     A global sort range-partitions the rows; part files follow index order.
     """
     (dictionary.select("genre", "genre_idx").orderBy("genre_idx")
-               .write.mode("errorifexists").option("header", "false").option("quoteAll", "false")
+               .write.mode("errorifexists").option("header", "false")
+               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
                .csv(path))
 
 
 def read_dictionary_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema("genre STRING, genre_idx INT").option("header", "false").csv(path)
+    return (spark.read.schema("genre STRING, genre_idx INT").option("header", "false")
+                 .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+                 .csv(path))
 
 
 def write_text_lines(lines: DataFrame, path: str, order_by: str) -> None:
