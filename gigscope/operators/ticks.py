@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gigscope.functions.columns import tick_fields
 
@@ -47,7 +48,7 @@ def roll_up_ticks(lines: DataFrame) -> DataFrame:
     return finish_bars(slot_partials(parse_ticks(lines)))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def shortest_decimal(values: pd.Series) -> pd.Series:
     """Shortest decimal text that reads back as the same double, never in exponent form."""
     return values.map(lambda v: None if pd.isna(v) else
