@@ -56,27 +56,45 @@ class ModelInputs:
 
     @cached_property
     def artist_features(self) -> DataFrame:
-        """The artists table ``(artist_id, feature)``, written keyed by artist id."""
-        df = vectors.artist_features(self.terms, self.genres, self.dimension)
-        return sinks.materialize(df, f"{self.run_dir}/artists", cluster_by=["artist_id"])
+        """The artists table ``(artist_id, feature)``, written keyed by artist id.
+
+        The aggregation already hash-partitions by artist id, so sorting within
+        partitions gives key-clustered files without another shuffle.
+        """
+        df = vectors.artist_features(self.terms, self.genres, self.dimension).sortWithinPartitions("artist_id")
+        return sinks.materialize(df, f"{self.run_dir}/artists")
+
+    @property
+    def artist_vectors_for_venues(self) -> DataFrame:
+        """Artist vectors for the venue side: unpacked from the written artists table
+        when a job has one, so the term history is aggregated only once."""
+        if "artist_features" in self.__dict__:
+            return vectors.unpack(self.artist_features, ["artist_id"])
+        return self.artist_long
 
     @cached_property
     def venue_features(self) -> DataFrame:
         """The venues table, written partitioned by metro id."""
-        df = vectors.venue_features(self.pages, self.artist_long)
+        df = vectors.venue_features(self.pages, self.artist_vectors_for_venues)
         return sinks.materialize(df, f"{self.run_dir}/venues", partition_by=["metro_id"])
 
+    def serving_tables(self) -> tuple[DataFrame, DataFrame]:
+        """Write the artists table first, then the venues table built from it."""
+        return self.artist_features, self.venue_features
+
     @cached_property
     def fixed_centres(self) -> list[list[float]]:
         return clustering.fixed_centres(self.artist_features, self.dimension)
 
     @cached_property
     def artist_clusters(self) -> DataFrame:
+        self.serving_tables()
         return clustering.assign_clusters(self.artist_features, self.fixed_centres).select(
             "artist_id", "feature", "cluster")
 
     @cached_property
     def venue_clusters(self) -> DataFrame:
+        self.serving_tables()
         return clustering.assign_clusters(self.venue_features, self.fixed_centres)
 
 
