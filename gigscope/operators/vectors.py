@@ -95,7 +95,12 @@ def venue_attributes(occurrences: DataFrame) -> DataFrame:
 
 
 def venue_features(pages: DataFrame, artist_long: DataFrame) -> DataFrame:
-    """Venue serving rows: attributes, occurrence count and packed feature, zero vectors included."""
+    """Venue serving rows: attributes, occurrence count and packed feature, zero vectors included.
+
+    Attributes come from the occurrences (one row per listed event), vectors
+    from the hash-aggregated booking weights; each branch aggregates the rows
+    it needs, which is cheaper than carrying attributes through every booking.
+    """
     occ = usable_occurrences(pages)
     attrs = venue_attributes(occ)
     long = venue_vectors_from(performances_of(occ), artist_long)
