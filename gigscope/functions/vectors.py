@@ -75,3 +75,18 @@ def nearest_centre(distances: str | Column) -> Column:
     """0-based index of the smallest distance; exact ties go to the lowest index."""
     d = col(distances)
     return (F.array_position(d, F.array_min(d)) - 1).cast("int")
+
+
+def normalize(feature: str | Column) -> Column:
+    """Scale a packed vector to unit Euclidean length; the zero vector stays empty."""
+    norm = F.sqrt(squared_norm(feature))
+    return F.when(norm > 0, F.transform_values(col(feature), lambda _k, v: v / norm)).otherwise(col(feature))
+
+
+def normalize_rows(rows: Sequence[Sequence[float]]) -> list[list[float]]:
+    """Unit-length copies of small dense rows (centres), zero rows unchanged."""
+    out = []
+    for row in rows:
+        n = sum(v * v for v in row) ** 0.5
+        out.append([v / n for v in row] if n > 0 else list(row))
+    return out

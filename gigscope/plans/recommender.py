@@ -150,3 +150,23 @@ def performance_artist_coverage(spark: SparkSession, data_dir: str) -> DataFrame
         F.count(F.when(a.isNotNull() & F.col("has_vector").isNull(), 1)).alias("n_no_vector"),
         F.count_distinct(a).alias("n_artists"),
     )
+
+
+def recommend_venues_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations where artists, venues and the fixed centres are scaled to unit length.
+
+    A venue vector sums the vectors of every act it booked, so raw venue
+    vectors are far longer than artist vectors and most venues and artists
+    crowd into few clusters.  Matching on direction instead of length spreads
+    them; ranks and the five-per-request cut are as in ``recommend_venues``.
+    """
+    from gigscope.functions.vectors import normalize, normalize_rows
+
+    m = ModelInputs(spark, data_dir, "recommend_venues_normalized")
+    m.serving_tables()
+    centres = normalize_rows(m.fixed_centres)
+    artists = clustering.assign_clusters(
+        m.artist_features.withColumn("feature", normalize("feature")), centres)
+    venues = clustering.assign_clusters(
+        m.venue_features.withColumn("feature", normalize("feature")), centres)
+    return recommend.recommend_venues(m.requests, artists, venues)
