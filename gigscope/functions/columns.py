@@ -30,6 +30,12 @@ def billing_weight(billing: str | Column = "billing") -> Column:
     return F.when(col(billing) == F.lit("headline"), F.lit(2)).otherwise(F.lit(1))
 
 
+def length_or_zero(array: str | Column) -> Column:
+    """Element count of an array, 0 when the array is null (under any ANSI setting)."""
+    a = col(array)
+    return F.when(a.isNull(), F.lit(0)).otherwise(F.size(a))
+
+
 def is_all_digits(c: str | Column) -> Column:
     return col(c).rlike("^[0-9]+$")
 
@@ -49,6 +55,12 @@ def json_doc(**fields: Column) -> Column:
 # -- ticks -------------------------------------------------------------------
 
 TICK_TIME_PATTERN = "yyyyMMdd HHmmss"
+# Tick lines are read with this explicit three-field schema; further fields are
+# ignored and quoting is switched off, so a field is exactly the text between
+# semicolons.
+TICK_SCHEMA = "time STRING, price STRING, volume STRING"
+TICK_CSV_OPTIONS = {"sep": ";", "quote": "\u0000", "escape": "\u0000", "mode": "PERMISSIVE",
+                    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _TIME_RE = r"^[0-9]{8} [0-9]{6}$"
 _PRICE_RE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 _VOLUME_RE = r"^[+-]?[0-9]+$"
@@ -64,11 +76,11 @@ def tick_fields(line: str | Column = "line") -> dict[str, Column]:
     ``reason`` (null for a valid line, else the first failing check) and the
     parsed ``slot``, ``price`` (decimal) and ``volume`` (int).
     """
-    parts = F.split(col(line), ";", -1)
-    n_fields = F.size(parts)
-    ts_text = F.get(parts, 0)
-    price_text = F.get(parts, 1)
-    volume_text = F.get(parts, 2)
+    n_fields = F.size(F.split(col(line), ";", -1))
+    fields = F.from_csv(col(line), TICK_SCHEMA, TICK_CSV_OPTIONS)
+    ts_text = F.coalesce(fields["time"], F.lit(""))
+    price_text = F.coalesce(fields["price"], F.lit(""))
+    volume_text = F.coalesce(fields["volume"], F.lit(""))
     hh = F.substring(ts_text, 10, 2).try_cast("int")
     mm = F.substring(ts_text, 12, 2).try_cast("int")
     ss = F.substring(ts_text, 14, 2).try_cast("int")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gigscope.functions.columns import billing_weight, metro_key
+from gigscope.functions.columns import billing_weight, length_or_zero, metro_key
 
 PAGE_KEY = ["crawl_id", "metro_tag", "page"]
 
@@ -33,7 +33,7 @@ def landed_pages(pages: DataFrame) -> DataFrame:
 
 def land_summary(pages: DataFrame) -> DataFrame:
     """Per page key, the fetch that is landed, its event count and how often the key was fetched."""
-    sizes = pages.select("page_id", F.coalesce(F.size("resultsPage.results.event"), F.lit(0))
+    sizes = pages.select("page_id", length_or_zero("resultsPage.results.event")
                          .cast("int").alias("n_events"))
     winners = landed_winners(pages)
     return (winners.join(sizes, "page_id")
@@ -56,7 +56,7 @@ def event_occurrences(pages: DataFrame, landed_only: bool = True) -> DataFrame:
         F.col("event.venue.metroArea.id").cast("string").alias("metro_id"),
         F.col("event.venue.id").cast("string").alias("venue_id"),
         F.col("event.start.date").alias("start_date"),
-        F.coalesce(F.size("event.performance"), F.lit(0)).cast("int").alias("n_performances"),
+        length_or_zero("event.performance").cast("int").alias("n_performances"),
     )
 
 
@@ -134,17 +134,17 @@ def event_page_quality(pages: DataFrame) -> DataFrame:
     no_venue = lambda e: e["venue"].isNull() | e["venue"]["id"].isNull()
     no_metro = lambda e: (e["venue"]["id"].isNotNull()
                           & (e["venue"]["metroArea"].isNull() | e["venue"]["metroArea"]["id"].isNull()))
-    empty = lambda e: F.coalesce(F.size(e["performance"]), F.lit(0)) == 0
+    empty = lambda e: length_or_zero(e["performance"]) == 0
     null_artists = lambda e: F.size(F.filter(F.coalesce(e["performance"], F.array()),
                                              lambda p: p.isNull() | p["artist"].isNull() | p["artist"]["id"].isNull()))
 
     def count_where(pred):
-        return F.coalesce(F.size(F.filter(events, pred)), F.lit(0)).cast("int")
+        return length_or_zero(F.filter(events, pred)).cast("int")
 
     per_page = pages.select(
         "page_id",
         events.isNull().alias("no_event_list"),
-        F.coalesce(F.size(events), F.lit(0)).cast("int").alias("n_events"),
+        length_or_zero(events).cast("int").alias("n_events"),
         count_where(no_venue).alias("n_no_venue"),
         count_where(no_metro).alias("n_no_metro"),
         count_where(empty).alias("n_empty_lineup"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigscope import schemas
-from gigscope.functions.columns import artist_id_from_filename
+from gigscope.functions.columns import artist_id_from_filename, length_or_zero
 
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
 
@@ -85,7 +85,7 @@ def term_file_outcomes(files: DataFrame) -> DataFrame:
                .otherwise(F.size(pieces)))
     scored = files.select("file_name", "content", p.alias("p"))
     code = F.col("p.response.status.code")
-    n_terms = F.coalesce(F.size("p.response.terms"), F.lit(0))
+    n_terms = length_or_zero("p.response.terms")
     outcome = (F.when(F.col("file_name").contains("new"), F.lit("derived"))
                .when(~F.col("p.valid"), F.lit("malformed"))
                .when(code.isNull() | (code > 0), F.lit("failed_status"))

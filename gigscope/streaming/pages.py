@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gigscope import schemas
-from gigscope.functions.columns import metro_key
+from gigscope.functions.columns import length_or_zero, metro_key
 from gigscope.operators.events import PAGE_KEY
 from gigscope.streaming.common import append_tagged, latest_per_key, read_stream
 
@@ -24,7 +24,7 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
           available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     pages = read_stream(spark, schemas.EVENT_PAGES, source_dir, max_files_per_trigger)
     slim = pages.select(*PAGE_KEY, "page_id", "fetched_at",
-                        F.coalesce(F.size("resultsPage.results.event"), F.lit(0)).cast("int").alias("n_events"))
+                        length_or_zero("resultsPage.results.event").cast("int").alias("n_events"))
     state = (slim.groupBy(*PAGE_KEY)
                  .agg(F.max(F.struct("fetched_at", "page_id", "n_events")).alias("w"),
                       F.count("*").alias("n_fetches"))
