@@ -98,12 +98,12 @@ def metro_venue_documents(metro_venues: DataFrame) -> DataFrame:
     return grouped.select("metro_id", json_doc(vecs=F.col("vecs")).alias("doc"))
 
 
-def unresolved_requests(requests: DataFrame, recs: DataFrame, artist_clusters: DataFrame,
+def unresolved_requests(requests: DataFrame, recs: DataFrame, artists: DataFrame,
                         venues: DataFrame) -> DataFrame:
     """Requests without any recommendation, with the first reason why."""
     answered = recs.select("request_id").distinct()
     missing = requests.join(answered, "request_id", "left_anti")
-    known_artists = artist_clusters.select("artist_id", F.lit(True).alias("artist_known"))
+    known_artists = artists.select("artist_id", F.lit(True).alias("artist_known"))
     known_metros = venues.select("metro_id").distinct().withColumn("metro_known", F.lit(True))
     j = (missing.join(known_artists, "artist_id", "left")
                 .join(known_metros, "metro_id", "left"))

@@ -69,7 +69,7 @@ def metro_cluster_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _recs(m: ModelInputs) -> DataFrame:
-    return recommend.recommend_venues(m.requests, m.artist_clusters, m.venue_clusters)
+    return recommend.recommend_venues(m.requests, m.requested_artist_clusters, m.venue_clusters)
 
 
 def recommend_venues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def lookup_artist_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_artist_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     m = ModelInputs(spark, data_dir, "lookup_artist_clusters")
-    return recommend.lookup_by_artist(m.requests, m.artist_clusters, ["cluster"])
+    return recommend.lookup_by_artist(m.requests, m.requested_artist_clusters, ["cluster"])
 
 
 def lookup_venue_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def recommend_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unresolved_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     m = ModelInputs(spark, data_dir, "unresolved_requests")
-    return recommend.unresolved_requests(m.requests, _recs(m), m.artist_clusters, m.venue_features)
+    return recommend.unresolved_requests(m.requests, _recs(m), m.artist_features, m.venue_features)
 
 
 def performance_artist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
