@@ -21,6 +21,11 @@ def build_genre_dictionary(files: DataFrame) -> DataFrame:
     return indexed.select("genre", F.col("idx").cast("int").alias("genre_idx"))
 
 
+def genre_count(dictionary: DataFrame) -> DataFrame:
+    """One row ``(n_genres)``: the number of distinct genres, i.e. the vector dimension D."""
+    return dictionary.agg(F.count_distinct("genre").alias("n_genres"))
+
+
 def dictionary_side(genres: DataFrame, n_rows: int) -> DataFrame:
     """The dictionary as a join side, broadcast only when its row count is small enough."""
     side = genres.select("genre", "genre_idx")

@@ -41,6 +41,11 @@ def land_summary(pages: DataFrame) -> DataFrame:
                            "fetched_at", "n_events", "n_fetches"))
 
 
+def event_arrays(pages: DataFrame) -> DataFrame:
+    """The nested event list of each page, with the page id: ``(page_id, crawl_id, event)``."""
+    return pages.select("page_id", "crawl_id", F.col("resultsPage.results.event").alias("event"))
+
+
 def event_occurrences(pages: DataFrame, landed_only: bool = True) -> DataFrame:
     """One row per listed event of each (landed) page, keeping the nested structs.
 
@@ -48,8 +53,7 @@ def event_occurrences(pages: DataFrame, landed_only: bool = True) -> DataFrame:
     venue_id, start_date, n_performances.
     """
     src = landed_pages(pages) if landed_only else pages
-    exploded = src.select("page_id", "crawl_id",
-                          F.posexplode("resultsPage.results.event").alias("pos", "event"))
+    exploded = event_arrays(src).select("page_id", "crawl_id", F.posexplode("event").alias("pos", "event"))
     return exploded.select(
         "page_id", "crawl_id", F.col("pos").cast("int").alias("pos"), "event",
         F.col("event.id").alias("event_id"),

@@ -98,3 +98,16 @@ def test_volume_sums_do_not_overflow(spark):
     lines = fixtures.ticks(spark, ["20250602 093000;1.0;2147483647", "20250602 093001;3.0;2147483647"])
     bars = ticks.roll_up_ticks(lines).collect()
     assert [(b.slot, b.avg_price, b.total_volume) for b in bars] == [("20250602 093000", 2.0, 4294967294)]
+
+
+def test_genre_count_is_the_dimension(spark):
+    assert dictionary.genre_count(fixtures.genres(spark)).first().n_genres == 3
+
+
+def test_page_batches_add_up(spark):
+    from gigscope.sources.files import union_event_batches
+
+    pages = fixtures.event_pages(spark)
+    other = pages.withColumn("crawl_id", F.lit(2))
+    both = union_event_batches(pages, other)
+    assert events.flatten_events(both).count() == 2 * events.flatten_events(pages).count()
