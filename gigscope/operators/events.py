@@ -107,14 +107,18 @@ def first_performers(pages: DataFrame) -> DataFrame:
 
 
 def first_performers_to_fetch(pages: DataFrame, files: DataFrame) -> DataFrame:
-    """Distinct first performers that have no regular ``artist_<id>.txt`` file yet."""
+    """Distinct first performers that have no regular ``artist_<id>.txt`` file yet.
+
+    First places are counted per artist before the file check, so the join
+    sees one row per artist however often it opens a show.
+    """
     firsts = first_performers(pages)
-    have = files.select(F.col("file_name"))
-    wanted = firsts.join(have, F.concat(F.lit("artist_"), firsts["artist_id"], F.lit(".txt")) == have["file_name"],
-                         "left_anti")
     pick = F.min_by(F.col("artist_name"),
                     F.struct(F.col("event_id").isNull(), F.col("event_id"), F.col("page_id")))
-    return wanted.groupBy("artist_id").agg(pick.alias("artist_name"), F.count("*").alias("n_events"))
+    per_artist = firsts.groupBy("artist_id").agg(pick.alias("artist_name"), F.count("*").alias("n_events"))
+    have = files.select("file_name")
+    expected = F.concat(F.lit("artist_"), per_artist["artist_id"], F.lit(".txt"))
+    return per_artist.join(have, expected == have["file_name"], "left_anti")
 
 
 def venue_lineups(pages: DataFrame) -> DataFrame:

@@ -135,20 +135,29 @@ def unresolved_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def performance_artist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per metro: bookings, bookings without artist id, with unknown artists, without a vector."""
+    """Per metro: bookings, bookings without artist id, with unknown artists, without a vector.
+
+    Bookings are counted per (metro, artist) before the joins, so an artist
+    booked everywhere is one row per metro, not one per booking.
+    """
     m = ModelInputs(spark, data_dir, "performance_artist_coverage")
-    perf = performances_of(usable_occurrences(m.pages)).select("metro_id", "artist_id")
+    perf = performances_of(usable_occurrences(m.pages))
+    per_artist = perf.groupBy("metro_id", "artist_id").agg(F.count("*").alias("c"))
     known = m.terms.select(F.col("id").cast("string").alias("artist_id")).distinct() \
                    .withColumn("has_terms", F.lit(True))
     with_vec = m.artist_long.select("artist_id").distinct().withColumn("has_vector", F.lit(True))
-    j = perf.join(known, "artist_id", "left").join(with_vec, "artist_id", "left")
-    a = F.col("artist_id")
+    j = per_artist.join(known, "artist_id", "left").join(with_vec, "artist_id", "left")
+    a, c = F.col("artist_id"), F.col("c")
+
+    def total(pred):
+        return F.coalesce(F.sum(F.when(pred, c)), F.lit(0)).cast("bigint")
+
     return j.groupBy("metro_id").agg(
-        F.count(a).alias("n_performances"),
-        F.count(F.when(a.isNull(), 1)).alias("n_null_artist"),
-        F.count(F.when(a.isNotNull() & F.col("has_terms").isNull(), 1)).alias("n_unknown"),
-        F.count(F.when(a.isNotNull() & F.col("has_vector").isNull(), 1)).alias("n_no_vector"),
-        F.count_distinct(a).alias("n_artists"),
+        total(a.isNotNull()).alias("n_performances"),
+        total(a.isNull()).alias("n_null_artist"),
+        total(a.isNotNull() & F.col("has_terms").isNull()).alias("n_unknown"),
+        total(a.isNotNull() & F.col("has_vector").isNull()).alias("n_no_vector"),
+        F.count(a).alias("n_artists"),
     )
 
 
