@@ -55,3 +55,23 @@ def test_refresh_writes_a_committed_version(spark, sf0001, tmp_path):
     assert model["artists"].where((F.col("cluster") < 0) | (F.col("cluster") >= k)).count() == 0
     second = refresh.run_refresh(spark, sf0001, root)
     assert second > version
+
+
+def test_fitted_centres_sit_at_the_mean_of_their_venues(spark, sf001):
+    from gigscope.plans import refresh as refresh_jobs
+
+    fitted = sorted(refresh_jobs.kmeans_venues(spark, sf001).collect(), key=lambda r: r.cluster)
+    m = ModelInputs(spark, sf001, "test_centre_means")
+    centres = [r.centre for r in fitted]
+    assert sum(r.size for r in fitted) == m.venue_features.count()
+    assigned = clustering.assign_clusters(m.venue_features, centres).select("feature", "cluster").collect()
+    sums = np.zeros((len(centres), m.dimension))
+    counts = np.zeros(len(centres))
+    for r in assigned:
+        counts[r.cluster] += 1
+        for k, v in r.feature.items():
+            sums[r.cluster, k] += v
+    for i, c in enumerate(centres):
+        assert counts[i] == fitted[i].size
+        if counts[i]:
+            assert np.linalg.norm(sums[i] / counts[i] - np.array(c)) <= 1e-4
