@@ -112,3 +112,26 @@ def unresolved_requests(requests: DataFrame, recs: DataFrame, artists: DataFrame
                .when(F.col("metro_known").isNull(), F.lit("metro_unknown"))
                .otherwise(F.lit("no_match")))
     return j.select("request_id", reason.alias("reason"))
+
+
+# -- single-key lookups on the written serving tables ------------------------
+# Each is a filter on the key columns, which Parquet evaluates from file and
+# row-group statistics; on the venues table the metro filter prunes whole
+# metro folders.
+
+
+def artist_feature(artists: DataFrame, artist_id: str) -> DataFrame:
+    return artists.where(F.col("artist_id") == artist_id).select("feature")
+
+
+def artist_cluster(artists: DataFrame, artist_id: str) -> DataFrame:
+    return artists.where(F.col("artist_id") == artist_id).select("cluster")
+
+
+def venue_feature(venues: DataFrame, metro_id: str, venue_id: str) -> DataFrame:
+    return venues.where((F.col("metro_id") == metro_id) & (F.col("venue_id") == venue_id)).select("feature")
+
+
+def metro_venues(venues: DataFrame, metro_id: str) -> DataFrame:
+    return venues.where(F.col("metro_id") == metro_id).select(
+        "venue_id", "venue_name", "url", "lat", "lon", "feature")

@@ -19,15 +19,18 @@ from gigscope.sources import sinks, tables
 
 
 class ModelInputs:
-    def __init__(self, spark: SparkSession, data_dir: str, job: str, pages: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, job: str, pages: DataFrame | None = None,
+                 run_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.job = job
         self._pages = pages
+        self._run_dir = run_dir
 
     @cached_property
     def run_dir(self) -> str:
-        return new_run_dir(self.spark, self.job)
+        """Where this run writes its tables: the given folder, or a fresh one."""
+        return self._run_dir or new_run_dir(self.spark, self.job)
 
     @cached_property
     def genres(self) -> DataFrame:
