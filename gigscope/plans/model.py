@@ -108,7 +108,3 @@ class ModelInputs:
     def venue_clusters(self) -> DataFrame:
         self.serving_tables()
         return clustering.assign_clusters(self.venue_features, self.fixed_centres)
-
-
-def empty_feature() -> F.Column:
-    return F.create_map().cast("map<int,double>")

@@ -111,3 +111,11 @@ def test_page_batches_add_up(spark):
     other = pages.withColumn("crawl_id", F.lit(2))
     both = union_event_batches(pages, other)
     assert events.flatten_events(both).count() == 2 * events.flatten_events(pages).count()
+
+
+def test_scaling_a_packed_vector(spark):
+    from gigscope.functions.vectors import scale_vector
+
+    df = spark.createDataFrame([({0: 0.5, 1: 0.25}, 2), ({}, 3)], "feature MAP<INT,DOUBLE>, w INT")
+    got = [dict(r.scaled) for r in df.select(scale_vector("feature", "w").alias("scaled")).collect()]
+    assert got == [{0: 1.0, 1: 0.5}, {}]

@@ -1,10 +1,8 @@
 """Streams over files that arrive in steps, including restarts from the checkpoint."""
 
-import os
-
 from pyspark.sql import functions as F
 
-from gigscope.operators import events, recommend, terms, ticks, vectors
+from gigscope.operators import recommend, terms, ticks, vectors
 from gigscope.streaming import pages as page_stream
 from gigscope.streaming import requests as request_stream
 from gigscope.streaming import terms as term_stream
