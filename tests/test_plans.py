@@ -46,3 +46,13 @@ def test_normalized_assignment_matches_brute_force(spark, sf0001):
         assert abs(r.dist2 - d.min()) <= 1e-9 + 1e-9 * d.min()
     recs = recommender.recommend_venues_normalized(spark, sf0001)
     assert recs.groupBy("request_id").count().where("count > 5").count() == 0
+
+
+def test_command_line_runs_a_job(spark, sf0001, tmp_path):
+    from gigscope.__main__ import main
+    from gigscope.plans.catalog import JOBS
+
+    assert len(JOBS) == 52
+    out = str(tmp_path / "genre_count")
+    main(["approx_genre_count", sf0001, out])
+    assert spark.read.parquet(out).count() == 1
