@@ -50,11 +50,12 @@ def event_occurrences(pages: DataFrame, landed_only: bool = True) -> DataFrame:
     """One row per listed event of each (landed) page, keeping the nested structs.
 
     Columns: page_id, crawl_id, pos, event (struct), event_id, metro_id,
-    venue_id, start_date, n_performances.
+    venue_id, start_date, n_performances.  The events are exploded before the
+    landed-page filter, so the optimizer can extract just the event fields a
+    caller uses before that join shuffles anything.
     """
-    src = landed_pages(pages) if landed_only else pages
-    exploded = event_arrays(src).select("page_id", "crawl_id", F.posexplode("event").alias("pos", "event"))
-    return exploded.select(
+    exploded = event_arrays(pages).select("page_id", "crawl_id", F.posexplode("event").alias("pos", "event"))
+    occ = exploded.select(
         "page_id", "crawl_id", F.col("pos").cast("int").alias("pos"), "event",
         F.col("event.id").alias("event_id"),
         F.col("event.venue.metroArea.id").cast("string").alias("metro_id"),
@@ -62,6 +63,9 @@ def event_occurrences(pages: DataFrame, landed_only: bool = True) -> DataFrame:
         F.col("event.start.date").alias("start_date"),
         length_or_zero("event.performance").cast("int").alias("n_performances"),
     )
+    if not landed_only:
+        return occ
+    return occ.join(landed_winners(pages).select("page_id"), "page_id", "left_semi")
 
 
 def flatten_events(pages: DataFrame) -> DataFrame:
