@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gigscope.functions.columns import metro_key
 from gigscope.operators import dictionary, events, terms
 from gigscope.session import new_run_dir
 from gigscope.sources import sinks, tables
@@ -66,8 +67,8 @@ def land_event_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "land_event_pages")
     pages = tables.event_pages(spark, data_dir)
     summary = sinks.materialize(events.land_summary(pages), f"{run}/landed_index")
-    landed = events.landed_pages(pages).select("page_id", "crawl_id", "page", "resultsPage") \
-                   .join(summary.select("page_id", "metro_key"), "page_id")
+    landed = events.landed_pages(pages).select("crawl_id", metro_key("metro_tag").alias("metro_key"), "page",
+                                               "resultsPage")
     sinks.land_pages(landed, f"{run}/pages")
     return summary
 

@@ -79,10 +79,11 @@ def write_text_lines(lines: DataFrame, path: str, order_by: str) -> None:
 def land_pages(landed: DataFrame, path: str) -> None:
     """Write each landed page as one JSON document under crawl_id / metro_key / page.
 
-    Dynamic partition overwrite replaces only the page folders this run brings.
+    A landed page is a single row, so the one task holding it writes its only
+    file; no shuffle is needed for the layout.  Dynamic partition overwrite
+    replaces only the page folders this run brings.
     """
     (landed.select("crawl_id", "metro_key", "page", "resultsPage")
-           .repartition("crawl_id", "metro_key", "page")
            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("crawl_id", "metro_key", "page").json(path))
 

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from gigscope.functions.columns import metro_key
 from gigscope.operators import events, terms, ticks
 from gigscope.sources import files, sinks
 from tests import fixtures
@@ -49,8 +50,7 @@ def test_dictionary_csv_round_trip_keeps_quotes_and_blanks(spark, tmp_path):
 
 def test_landed_pages_round_trip_and_replace(spark, tmp_path):
     pages = fixtures.event_pages(spark)
-    summary = events.land_summary(pages)
-    landed = events.landed_pages(pages).join(summary.select("page_id", "metro_key"), "page_id")
+    landed = events.landed_pages(pages).withColumn("metro_key", metro_key("metro_tag"))
     path = str(tmp_path / "landing")
     sinks.land_pages(landed, path)
     sinks.land_pages(landed.where("page = 1"), path)
