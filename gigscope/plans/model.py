@@ -20,12 +20,13 @@ from gigscope.sources import sinks, tables
 
 class ModelInputs:
     def __init__(self, spark: SparkSession, data_dir: str, job: str, pages: DataFrame | None = None,
-                 run_dir: str | None = None):
+                 run_dir: str | None = None, artist_vectors: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.job = job
         self._pages = pages
         self._run_dir = run_dir
+        self._artist_vectors = artist_vectors
 
     @cached_property
     def run_dir(self) -> str:
@@ -55,6 +56,9 @@ class ModelInputs:
 
     @cached_property
     def artist_long(self) -> DataFrame:
+        """Long-form artist vectors: the given table, or aggregated from the term history."""
+        if self._artist_vectors is not None:
+            return self._artist_vectors
         return vectors.artist_vectors(self.terms, self.genres, self.dimension)
 
     @cached_property
