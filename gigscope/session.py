@@ -47,17 +47,23 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
+SCRATCH_CONF = "gigscope.local.scratch"
+
+
 def _local_fallback(spark: SparkSession) -> str | None:
     """On a ``local[...]`` master only, give the session a private scratch folder.
 
     A single-machine session has no shared storage to name, so a temporary
     folder is as shared as it gets; on a cluster master this returns None and
-    the caller must configure a shared folder.
+    the caller must configure a shared folder.  The folder is remembered in
+    the session's own setting, so every job of the session uses the same one.
     """
     if not spark.sparkContext.master.startswith("local"):
         return None
-    folder = tempfile.mkdtemp(prefix="gigscope-")
-    spark.conf.set("spark.checkpoint.dir", folder)
+    folder = spark.conf.get(SCRATCH_CONF, None)
+    if not folder:
+        folder = tempfile.mkdtemp(prefix="gigscope-")
+        spark.conf.set(SCRATCH_CONF, folder)
     return folder
 
 
@@ -66,11 +72,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     found = spark.sparkContext.getCheckpointDir()
     if found:
         return found
-    configured = spark.conf.get("spark.checkpoint.dir", None) or _local_fallback(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    spark.sparkContext.setCheckpointDir(configured.rstrip("/") + "/checkpoints")
+        scratch = _local_fallback(spark)
+        if not scratch:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        configured = scratch + "/checkpoints"
+    spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -79,7 +88,8 @@ def work_root(spark: SparkSession) -> str:
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark) or _local_fallback(spark)
+    base = (spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(SCRATCH_CONF, None)
+            or spark.sparkContext.getCheckpointDir() or _local_fallback(spark))
     if not base:
         raise RuntimeError(
             f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a shared folder for job outputs")
