@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gigscope.operators import clustering, recommend, vectors
 from gigscope.operators.events import performances_of, usable_occurrences
 from gigscope.plans.model import ModelInputs
+from gigscope.sources import sinks
 
 
 def artist_genre_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +125,7 @@ def recommend_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     m = ModelInputs(spark, data_dir, "recommend_all_pairs")
     pairs = recommend.recommend_all_pairs(m.artist_clusters, m.venue_clusters)
     path = f"{m.run_dir}/all_pairs"
-    pairs.write.mode("errorifexists").partitionBy("metro_id").parquet(path)
+    sinks.write_parquet(pairs, path, partition_by=["metro_id"])
     return (spark.read.schema("artist_id STRING, rank INT, venue_id STRING, metro_id STRING")
                  .parquet(path).select("artist_id", "metro_id", "rank", "venue_id"))
 

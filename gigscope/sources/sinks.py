@@ -28,12 +28,24 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     out = df
     if cluster_by:
         out = out.repartition(*cluster_by).sortWithinPartitions(*cluster_by)
+    elif partition_by:
+        out = rebalanced(out, partition_by)
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def rebalanced(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Group rows by the folder keys of a partitioned write, in evenly sized tasks.
+
+    Adaptive execution splits a hot key (one metro may hold a third of the
+    rows) over several tasks and merges small ones, so a write makes few
+    files per folder without any task holding a whole hot folder.
+    """
+    return df.hint("rebalance", *keys)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a dataset with the schema it was written with (partition columns keep their type)."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
