@@ -32,8 +32,8 @@ def term_file_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     out = sinks.materialize(terms.term_file_outcomes(files), f"{run}/outcomes")
     aside = files.join(out.where(F.col("outcome").isin("derived", "malformed", "failed_status")),
                        "file_name")
-    aside.select("file_name", "outcome", "fetched_at", "content").write \
-         .mode("errorifexists").partitionBy("outcome").parquet(f"{run}/set_aside")
+    sinks.write_parquet(aside.select("file_name", "outcome", "fetched_at", "content"), f"{run}/set_aside",
+                        partition_by=["outcome"])
     return out
 
 
