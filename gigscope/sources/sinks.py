@@ -88,15 +88,18 @@ def write_text_lines(lines: DataFrame, path: str, order_by: str) -> None:
     lines.orderBy(order_by).select("line").write.mode("errorifexists").text(path)
 
 
-def land_pages(landed: DataFrame, path: str) -> None:
+def land_pages(landed: DataFrame, path: str, spread: int | None = None) -> None:
     """Write each landed page as one JSON document under crawl_id / metro_key / page.
 
     A landed page is a single row, so the one task holding it writes its only
-    file; no shuffle is needed for the layout.  Dynamic partition overwrite
-    replaces only the page folders this run brings.
+    file; no shuffle is needed for the layout.  ``spread`` deals a small input
+    round-robin over that many tasks, so its folders are written in parallel.
+    Dynamic partition overwrite replaces only the page folders this run brings.
     """
-    (landed.select("crawl_id", "metro_key", "page", "resultsPage")
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    out = landed.select("crawl_id", "metro_key", "page", "resultsPage")
+    if spread:
+        out = out.repartition(spread)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("crawl_id", "metro_key", "page").json(path))
 
 
