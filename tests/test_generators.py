@@ -46,3 +46,27 @@ def test_venue_events_laws(spark, sf001):
     assert rows.where("lat < -90 OR lat > 90 OR lng < -180 OR lng > 180 OR length(zip) != 5").count() == 0
     again = synthetic.generate_venue_events(spark, artists.repartition(6), 4, 25, "Springfield", 3)
     assert sorted(spark_rows(rows)) == sorted(spark_rows(again))
+
+
+def test_generated_events_read_back_as_event_pages(spark, sf0001):
+    import glob
+    import os
+
+    from gigscope.operators import events
+    from gigscope.plans import generators
+    from gigscope.session import work_root
+    from gigscope.sources.files import scan_event_pages
+
+    table = generators.generate_venue_events(spark, sf0001, n_venues=3, n_events=120, city="Testville")
+    assert table.count() == 360
+    written = sorted(glob.glob(os.path.join(work_root(spark).replace("file:", ""),
+                                            "generate_venue_events", "*", "event_pages_json")))
+    pages = scan_event_pages(spark, written[-1])
+    pages = pages.select(F.monotonically_increasing_id().alias("page_id"), F.lit(1).cast("long").alias("crawl_id"),
+                         F.lit("sk:1").alias("metro_tag"), F.monotonically_increasing_id().cast("int").alias("page"),
+                         F.current_timestamp().alias("fetched_at"), "resultsPage")
+    flat = events.flatten_events(pages)
+    assert flat.count() == 360 and flat.where("metro_id = '1' AND n_performances = 2").count() == 360
+    perf = events.flatten_performances(pages)
+    billings = {r.billing: r["count"] for r in perf.groupBy("billing").count().collect()}
+    assert billings == {"headline": 360, "support": 360}
