@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigscope.llm import byte_bpe, packing, suffix_dedup, token_files
+from gigscope.llm import byte_bpe, chat, ngram_join, packing, suffix_dedup, token_files, top_k
 from gigscope.session import new_run_dir
 
 END_ID = 2
@@ -54,3 +54,26 @@ def repeated_spans_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every byte string of 400 bytes or more that occurs twice out of all documents; what is left of each."""
     cut = suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link all documents that share three quarters of their five-word shingles; the component of each."""
+    return ngram_join.link_documents(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products for every hundredth vector, against all others."""
+    vectors = top_k.integer_vectors(read_table(spark, data_dir, "embeddings"))
+    return top_k.top_k(vectors, vectors.where("id % 100 = 0"), 10)
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Format conversations and read them back: turns, text under the loss mask and length of each."""
+    formatted = chat.format_trees(chat.chains(conversations))
+    read = formatted.select("conv_id", "formatted", chat.read_turns(F.col("formatted")).alias("turns"),
+                            chat.read_loss(F.col("formatted"), F.col("loss")).alias("learnt"))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"), F.sha2("learnt", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))
