@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigscope.llm import byte_bpe, chat, ngram_join, packing, suffix_dedup, token_files, top_k
+from gigscope.llm import (byte_bpe, chat, class_model, line_model, ngram_join, packing, quality_rules, suffix_dedup,
+                          token_files, top_k)
 from gigscope.session import new_run_dir
 
 END_ID = 2
@@ -77,3 +78,28 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
         F.length("learnt").cast("long").alias("loss_chars"), F.sha2("learnt", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def id_remainder(divisor: int) -> Column:
+    """A stable fold number from a document's id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor, F.lit(0))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge all documents by learned threshold rules on their statistics."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return quality_rules.apply_rules(docs, read_table(spark, data_dir, "labels")).drop("text")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a class-based language model learnt from six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return class_model.score_texts(docs.withColumn("held_out", id_remainder(7) == 2), "held_out")
+
+
+def line_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for quality by their lines, learning from four fifths of the labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(id_remainder(5) != 0)
+    return line_model.score_documents(docs, labels).select(
+        "doc_id", (id_remainder(5) == 0).alias("held_out"), "score", "predicted")
