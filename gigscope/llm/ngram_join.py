@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gigscope.llm.arrays import LOWER_BYTE_VALUES, RollingHash, mix, text_chunks, word_spans
+from gigscope.llm.arrays import LOWER_BYTE_VALUES, RollingHash, mix, ragged, text_chunks, word_spans
 from gigscope.llm.components import connected_components
 from gigscope.session import new_run_dir
 
@@ -31,6 +31,7 @@ WORDS = 5
 THRESHOLD = 75  # per cent
 COMMON_SHINGLES = 1 << 17
 BUCKET_SHINGLES = 1 << 19
+BITMAP_BITS = 1 << 23
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -82,22 +83,25 @@ def link_documents(docs: DataFrame) -> DataFrame:
     path = new_run_dir(spark, "ngram-join")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Size and class of each document, then the shingles that several documents of a block share."""
-        nothing = pa.nulls
-        for part, data, offsets in text_chunks(batches, limit=16 << 20):
+        """Size and class of each document, then the shingles that most documents of the task share."""
+        held = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+        for part, data, offsets in text_chunks(batches):
             shingles, at = shingle_sets(data, offsets)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(np.diff(at)), pa.array(_class_ids(shingles, at)),
-                 nothing(len(part), pa.list_(pa.int64())), nothing(len(part), pa.list_(pa.int64()))], schema=described)
+                 pa.nulls(len(part), longs), pa.nulls(len(part), longs)], schema=described)
             found, times = np.unique(shingles, return_counts=True)
-            found, times = found[times > 3], times[times > 3]
-            most = np.argsort(-times, kind="stable")[:COMMON_SHINGLES]
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": [None], "n_shingles": [None], "class": [None],
-                "common": [found[most].view(np.int64)], "times": [times[most]]}, schema=described)
+            held.append((found[times > 1], times[times > 1]))
+        found, inverse = np.unique(np.concatenate([f for f, _ in held]), return_inverse=True)
+        times = np.bincount(inverse, np.concatenate([t for _, t in held]), len(found)).astype(np.int64)
+        most = np.argsort(-times, kind="stable")[:COMMON_SHINGLES]
+        yield pa.RecordBatch.from_pydict({
+            "doc_id": [None], "n_shingles": [None], "class": [None],
+            "common": [found[most].view(np.int64)], "times": [times[most]]}, schema=described)
 
+    longs = pa.list_(pa.int64())
     described = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("class", pa.int64()),
-                           ("common", pa.list_(pa.int64())), ("times", pa.list_(pa.int64()))])
+                           ("common", longs), ("times", longs)])
     docs.mapInArrow(describe, "doc_id long, n_shingles long, class long, common array<long>, times array<long>") \
         .write.parquet(path + "/described")
     described_rows = spark.read.parquet(path + "/described")
@@ -114,7 +118,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Prefix shingles with their classes, gathered by ranges of shingle hashes."""
         late = frequent.value
-        for part, data, offsets in text_chunks(batches, limit=8 << 20):
+        for part, data, offsets in text_chunks(batches):
             shingles, at = shingle_sets(data, offsets)
             if not len(shingles):
                 continue
@@ -149,7 +153,6 @@ def link_documents(docs: DataFrame) -> DataFrame:
             "bucket": [bucket], "tokens": [tokens[several].tobytes()], "classes": [classes[several].tobytes()],
             "members": [np.unique(classes[several])], "a": [pairs[0]], "b": [pairs[1]], "times": [times]}, schema=shared_schema)
 
-    longs = pa.list_(pa.int64())
     shared_schema = pa.schema([("bucket", pa.int64()), ("tokens", pa.binary()), ("classes", pa.binary()), ("members", longs),
                                ("a", longs), ("b", longs), ("times", longs)])
     docs.mapInArrow(prefixes, "bucket long, tokens binary, classes binary").groupBy("bucket").applyInArrow(
@@ -162,7 +165,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     nearest = shared.select(F.explode(F.arrays_zip("a", "b", "times")).alias("p")).groupBy("p.a", "p.b") \
         .agg(F.sum("p.times").alias("times")).groupBy("a").agg(F.max_by("b", F.struct("times", "b")).alias("b"))
-    _exact_links(docs, classes, nearest, path + "/first")
+    _exact_links(docs, nearest, path + "/first")
     links = spark.read.parquet(path + "/first")
     groups = connected_components(links)
 
@@ -172,15 +175,15 @@ def link_documents(docs: DataFrame) -> DataFrame:
         .select("bucket", "class", F.coalesce("component", "class").alias("group"))
 
     def open_groups(matrix: pa.Table, owners: pa.Table) -> pa.Table:
-        if not len(matrix):
-            return pa.table({"a": [], "b": [], "times": []}, schema=pairs_schema)
         tokens, classes = _gather(matrix)
+        if not len(tokens):
+            return pairs_schema.empty_table()
         names = owners.column("class").to_numpy()
         by = np.argsort(names)
         group = owners.column("group").to_numpy()[by][np.searchsorted(names[by], classes)]
         runs = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
         found: dict[tuple[int, int], int] = {}
-        mixed = np.add.reduceat(group != np.repeat(group[runs], np.diff(np.append(runs, len(group)))), runs) if len(runs) else []
+        mixed = np.add.reduceat(group != np.repeat(group[runs], np.diff(np.append(runs, len(group)))), runs)
         for at in np.flatnonzero(mixed):
             end = runs[at + 1] if at + 1 < len(runs) else len(tokens)
             own, of = classes[runs[at]:end], group[runs[at]:end]
@@ -202,7 +205,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     opened = candidates.join(size.toDF("a", "n_a"), "a").join(size.toDF("b", "n_b"), "b") \
         .where((F.col("times") >= needed - spare)
                & (100 * F.least("n_a", "n_b") >= THRESHOLD * F.greatest("n_a", "n_b"))).select("a", "b")
-    _exact_links(docs, classes, opened, path + "/second")
+    _exact_links(docs, opened, path + "/second")
     components = connected_components(links.union(spark.read.parquet(path + "/second")))
 
     labelled = sizes.join(components.withColumnRenamed("node", "class"), "class", "left") \
@@ -214,6 +217,8 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
 def _gather(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """All distinct pairs of shingle and class, in that order."""
+    if not len(table):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     tokens = np.frombuffer(b"".join(table.column("tokens").to_pylist()), np.uint64)
     classes = np.frombuffer(b"".join(table.column("classes").to_pylist()), np.int64)
     by = np.lexsort((classes, tokens))
@@ -223,25 +228,43 @@ def _gather(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return tokens[new], classes[new]
 
 
-def _exact_links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, path: str) -> None:
-    """Write the pairs of classes whose sets reach the threshold."""
+def _bitmap(classes: DataFrame) -> np.ndarray:
+    """A bit for every hash of the given classes, in a map of fixed size."""
+    at = F.pmod(F.col("class"), F.lit(BITMAP_BITS))
+    words = classes.groupBy(F.shiftright(at, 6).alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(class, {BITMAP_BITS}) & 63 as int))")).alias("bits")).toArrow()
+    bitmap = np.zeros(BITMAP_BITS // 64, np.int64)
+    bitmap[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    return np.unpackbits(bitmap.view(np.uint8), bitorder="little").astype(bool)
+
+
+def _exact_links(docs: DataFrame, pairs: DataFrame, path: str) -> None:
+    """Write the pairs of classes whose sets reach the threshold.
+
+    The bitmap only spares most other documents the way to the join.
+    """
     spark = docs.sparkSession
     pairs.write.parquet(path + "-pairs")
     pairs = spark.read.parquet(path + "-pairs")
-    named = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class")
+    asked = spark.sparkContext.broadcast(np.packbits(_bitmap(pairs.select(F.explode(F.array("a", "b")).alias("class")))))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap, seen = np.unpackbits(asked.value).view(bool), np.zeros(0, np.int64)
         for part, data, offsets in text_chunks(batches):
             shingles, at = shingle_sets(data, offsets)
+            names, first = np.unique(_class_ids(shingles, at), return_index=True)
+            new = bitmap[names % BITMAP_BITS] & ~np.isin(names, seen)
+            names, first = names[new], first[new]
+            seen = np.concatenate([seen, names])
+            sizes = np.diff(at)[first]
             yield pa.RecordBatch.from_pydict({
-                "class": _class_ids(shingles, at),
-                "shingles": pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(shingles.view(np.int64)))})
+                "class": names, "shingles": pa.ListArray.from_arrays(
+                    pa.array(np.append(0, np.cumsum(sizes)), pa.int32()),
+                    pa.array(ragged(shingles, at[first], sizes).view(np.int64)))})
 
-    # A doc_id that repeats may bring other texts along; their classes are simply not asked for.
-    found = docs.join(named.select("doc_id"), "doc_id", "left_semi").mapInArrow(sets, "class long, shingles array<long>") \
-        .dropDuplicates(["class"])
+    docs.mapInArrow(sets, "class long, shingles array<long>").write.parquet(path + "-sets")
+    found = spark.read.parquet(path + "-sets").groupBy("class").agg(F.first("shingles").alias("shingles"))
     both = pairs.join(found.toDF("a", "set_a"), "a").join(found.toDF("b", "set_b"), "b")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    both.withColumn("shared", shared).where(
+    both.withColumn("shared", F.size(F.array_intersect("set_a", "set_b"))).where(
         100 * F.col("shared") >= THRESHOLD * (F.size("set_a") + F.size("set_b") - F.col("shared"))) \
         .select("a", "b").write.parquet(path)
