@@ -164,7 +164,8 @@ def link_documents(docs: DataFrame) -> DataFrame:
     classes = sizes.where("n_shingles > 0").groupBy("class").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     nearest = shared.select(F.explode(F.arrays_zip("a", "b", "times")).alias("p")).groupBy("p.a", "p.b") \
-        .agg(F.sum("p.times").alias("times")).groupBy("a").agg(F.max_by("b", F.struct("times", "b")).alias("b"))
+        .agg(F.sum("p.times").alias("times"))
+    nearest = _able_to_qualify(nearest, classes).groupBy("a").agg(F.max_by("b", F.struct("times", "b")).alias("b"))
     _exact_links(docs, nearest, path + "/first")
     links = spark.read.parquet(path + "/first")
     groups = connected_components(links)
@@ -198,13 +199,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     matrix = spark.read.parquet(path + "/shared").select("bucket", "tokens", "classes")
     candidates = matrix.groupBy("bucket").cogroup(members.groupBy("bucket")) \
         .applyInArrow(open_groups, "a long, b long, times long").groupBy("a", "b").agg(F.sum("times").alias("times"))
-    size = classes.select("class", "n")
-    # Of two partners, the one whose prefix ends first has all its prefix shingles but those it may miss in common.
-    needed = F.ceil(F.lit(THRESHOLD) * (F.col("n_a") + F.col("n_b")) / (100 + THRESHOLD))
-    spare = F.greatest(*(F.col(n) - F.floor(F.col(n) / 4) - 1 for n in ("n_a", "n_b")))
-    opened = candidates.join(size.toDF("a", "n_a"), "a").join(size.toDF("b", "n_b"), "b") \
-        .where((F.col("times") >= needed - spare)
-               & (100 * F.least("n_a", "n_b") >= THRESHOLD * F.greatest("n_a", "n_b"))).select("a", "b")
+    opened = _able_to_qualify(candidates, classes).select("a", "b")
     _exact_links(docs, opened, path + "/second")
     components = connected_components(links.union(spark.read.parquet(path + "/second")))
 
@@ -215,6 +210,20 @@ def link_documents(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
 
 
+def _able_to_qualify(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs whose sizes and number of common prefix shingles (``times``) allow the threshold.
+
+    Of two partners, the one whose prefix ends first shares all its prefix
+    shingles but the few that it may miss.
+    """
+    size = classes.select("class", "n")
+    needed = F.ceil(F.lit(THRESHOLD) * (F.col("n_a") + F.col("n_b")) / (100 + THRESHOLD))
+    spare = F.greatest(*(F.col(n) - F.floor(F.col(n) / 4) - 1 for n in ("n_a", "n_b")))
+    return pairs.join(size.toDF("a", "n_a"), "a").join(size.toDF("b", "n_b"), "b").where(
+        (F.col("times") >= needed - spare)
+        & (100 * F.least("n_a", "n_b") >= THRESHOLD * F.greatest("n_a", "n_b")))
+
+
 def _gather(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """All distinct pairs of shingle and class, in that order."""
     if not len(table):
