@@ -67,8 +67,8 @@ def slices_of(data: np.ndarray, offsets: np.ndarray, span: int, gram: int) -> di
             "content": mix(rolling.of(begin, begin + windows + span - 1) ^ place) ^ hashes}
 
 
-def suffix_order(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes sorted by their first ``depth`` bytes or more, and the rank of each suffix.
+def suffix_order(data: np.ndarray) -> np.ndarray:
+    """The suffix array: all suffixes in order.
 
     Every round doubles the sorted length and only touches suffixes that still tie.
     """
@@ -77,26 +77,25 @@ def suffix_order(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     keys = np.zeros(n, np.uint64)
     for k in range(8):
         keys = keys << np.uint64(8) | padded[k:k + n]
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     ranks = np.empty(n + 1, np.int64)
     ranks[n] = -1
     new = np.append(True, keys[order[1:]] != keys[order[:-1]])
     ranks[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
     sorted_bytes = 8
-    while sorted_bytes < depth:
+    while True:
         tied = ~new | np.append(~new[1:], False)
         places = np.flatnonzero(tied)
         if not len(places):
-            break
+            return order
         suffixes = order[places]
         keys = ranks[suffixes] * (n + 2) + ranks[np.minimum(suffixes + sorted_bytes, n)] + 1
-        by = np.argsort(keys, kind="stable")
+        by = np.argsort(keys)
         suffixes, keys = suffixes[by], keys[by]
         order[places] = suffixes
         new[places] = np.append(True, keys[1:] != keys[:-1])
         ranks[suffixes] = np.maximum.accumulate(np.where(new[places], places, 0))
         sorted_bytes *= 2
-    return order, ranks[:n]
 
 
 def common_prefixes(data: np.ndarray, order: np.ndarray, cap: int, lane: int = 256) -> tuple[np.ndarray, np.ndarray]:
@@ -131,7 +130,7 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, cap: int, lane: int = 2
 
 def repeated_starts(data: np.ndarray, span: int) -> np.ndarray:
     """Whether the ``span`` bytes from each position on also start elsewhere in ``data``."""
-    order, _ = suffix_order(data, span)
+    order = suffix_order(data)
     before, shared = common_prefixes(data, order, span)
     repeated = shared >= span
     repeated[before[repeated]] = True
