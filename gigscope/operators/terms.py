@@ -20,7 +20,9 @@ _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMIS
 def parse_response(text: F.Column) -> F.Column:
     """Parse one line as a term response; returns a struct with ``valid``."""
     parsed = F.from_json(text, schemas.TERM_RESPONSE_DDL, _JSON_OPTIONS)
-    valid = parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+    # The response parser is lenient; a valid line is exactly one JSON value.
+    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).cast("array<variant>")
+    valid = F.coalesce(F.size(values) == 1, F.lit(False))
     return F.struct(valid.alias("valid"), parsed["response"].alias("response"))
 
 
