@@ -11,7 +11,7 @@ from gigscope.plans import generators, incremental, ingest, recommender, refresh
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     fn.__name__: fn
     for fn in [
-        ingest.flatten_term_files, ingest.term_file_outcomes, ingest.build_genre_dictionary,
+        ingest.flatten_term_files, ingest.term_file_outcomes, ingest.build_genre_dictionary, ingest.genre_count,
         ingest.extend_genre_dictionary, ingest.first_performers_to_fetch, ingest.land_event_pages,
         ingest.flatten_events, ingest.flatten_performances, ingest.venue_lineups, ingest.event_page_quality,
         ingest.repeated_events, ingest.venue_attribute_conflicts, incremental.resume_flatten_term_files,

@@ -14,19 +14,10 @@ PROFILE_LIST_SIZE = 20
 EVENTS_PER_PAGE = 100
 
 
-MEAN_TERMS_PER_DRAW = 15.5
-
-
-def generate_artist_terms(spark: SparkSession, data_dir: str, n_draws: int | None = None,
+def generate_artist_terms(spark: SparkSession, data_dir: str, n_draws: int = DEFAULT_DRAWS,
                           seed: int = 42) -> DataFrame:
-    """Generate load-test term rows from the dictionary and write them as JSON lines.
-
-    Without ``n_draws`` the load matches the term history: as many draws as
-    give, on average, its row count.
-    """
+    """Generate load-test term rows from the dictionary and write them as JSON lines."""
     genres = tables.genres(spark, data_dir)
-    if n_draws is None:
-        n_draws = max(1, round(tables.artist_terms(spark, data_dir).count() / MEAN_TERMS_PER_DRAW))
     rows = synthetic.generate_artist_terms(spark, genres, n_draws, seed, genres.count())
     run = new_run_dir(spark, "generate_artist_terms")
     table = sinks.materialize(rows, f"{run}/rows")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigscope import storage
 from gigscope.functions.columns import metro_key
 from gigscope.operators import dictionary, events, terms
 from gigscope.session import new_run_dir
@@ -42,9 +41,14 @@ def build_genre_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the dictionary from raw files and write it as headerless CSV in index order."""
     run = new_run_dir(spark, "build_genre_dictionary")
     built = dictionary.build_genre_dictionary(tables.term_files(spark, data_dir))
-    path = f"{run}/genres_csv"
-    sinks.write_dictionary_csv(built, path)
-    return sinks.read_dictionary_csv(spark, path)
+    table = sinks.materialize(built, f"{run}/dictionary")
+    sinks.write_dictionary_csv(table, f"{run}/genres_csv")
+    return table
+
+
+def genre_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many genres the dictionary built from the raw files would have."""
+    return dictionary.genre_count(terms.first_seen_genres(tables.term_files(spark, data_dir)))
 
 
 def extend_genre_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,22 +74,10 @@ def land_event_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = sinks.materialize(events.land_summary(pages), f"{run}/landed_index")
     landed = events.landed_pages(pages).select("crawl_id", metro_key("metro_tag").alias("metro_key"), "page",
                                                "resultsPage")
-    sinks.land_pages(landed, f"{run}/pages", spread=_spread_for_small_input(spark, pages))
+    sinks.land_pages(landed, f"{run}/pages", spread=int(spark.conf.get("spark.sql.shuffle.partitions")))
     return summary
 
 
-# Inputs up to this size are read as a handful of splits; dealing their rows
-# over all cores is cheap and writes their many folders in parallel.  Larger
-# inputs already arrive in many splits and are written without a shuffle.
-SMALL_INPUT_BYTES = 1 << 30
-
-
-def _spread_for_small_input(spark: SparkSession, df: DataFrame) -> int | None:
-    if storage.total_size(spark, df.inputFiles()) <= SMALL_INPUT_BYTES:
-        return spark.sparkContext.defaultParallelism
-    return None
-
-
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.flatten_events(tables.event_pages(spark, data_dir))
 

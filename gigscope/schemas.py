@@ -97,3 +97,8 @@ TABLES = {
     "ticks": TICKS,
     "rec_requests": REC_REQUESTS,
 }
+
+# Standard CSV quoting: quotes inside a field are doubled, names may hold line breaks,
+# and no name reads as null.
+DICTIONARY_CSV = {"header": "false", "escape": '"', "quote": '"', "multiLine": "true", "nullValue": "\u0001",
+                  "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}

@@ -37,8 +37,7 @@ def scan_event_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_genre_dictionary(spark: SparkSession, path: str) -> DataFrame:
     """Headerless ``genre,genre_idx`` CSV with standard quoting; blanks are kept."""
-    return (spark.read.schema(schemas.GENRES).option("header", "false")
-                 .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+    return (spark.read.schema(schemas.GENRES).options(**schemas.DICTIONARY_CSV)
                  .option("mode", "FAILFAST").csv(path))
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from gigscope.schemas import DICTIONARY_CSV
 from pyspark.sql import types as T
 
 from gigscope import storage
@@ -72,14 +74,12 @@ def write_dictionary_csv(dictionary: DataFrame, path: str) -> None:
     A global sort range-partitions the rows; part files follow index order.
     """
     (dictionary.select("genre", "genre_idx").orderBy("genre_idx")
-               .write.mode("errorifexists").option("header", "false")
-               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+               .write.mode("errorifexists").options(**DICTIONARY_CSV)
                .csv(path))
 
 
 def read_dictionary_csv(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.schema("genre STRING, genre_idx INT").option("header", "false")
-                 .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+    return (spark.read.schema("genre STRING, genre_idx INT").options(**DICTIONARY_CSV)
                  .csv(path))
 
 
