@@ -37,7 +37,7 @@ def length_or_zero(array: str | Column) -> Column:
 
 
 def is_all_digits(c: str | Column) -> Column:
-    return col(c).rlike("^[0-9]+$")
+    return col(c).rlike(r"^[0-9]+\z")
 
 
 def numeric_text_order(c: str | Column) -> list[Column]:
@@ -61,9 +61,9 @@ TICK_TIME_PATTERN = "yyyyMMdd HHmmss"
 TICK_SCHEMA = "time STRING, price STRING, volume STRING"
 TICK_CSV_OPTIONS = {"sep": ";", "quote": "\u0000", "escape": "\u0000", "mode": "PERMISSIVE",
                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_TIME_RE = r"^[0-9]{8} [0-9]{6}$"
-_PRICE_RE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_VOLUME_RE = r"^[+-]?[0-9]+$"
+_TIME_RE = r"^[0-9]{8} [0-9]{6}\z"
+_PRICE_RE = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_VOLUME_RE = r"^[+-]?[0-9]+\z"
 # Prices are summed exactly as decimals, so a bar's mean does not depend on
 # the order in which lines arrive or partitions are combined.
 PRICE_DECIMAL = "decimal(38,18)"
@@ -98,6 +98,7 @@ def tick_fields(line: str | Column = "line") -> dict[str, Column]:
     return {
         "reason": reason,
         "slot": slot,
+        "rough_price": price_text.try_cast("double"),
         "price": price_text.try_cast(PRICE_DECIMAL),
         "volume": volume,
     }

@@ -18,18 +18,21 @@ def upsert(current: DataFrame, new_rows: DataFrame, keys: list[str]) -> DataFram
     return kept.unionByName(new_rows.select(*current.columns))
 
 
-def _comparable(df: DataFrame) -> DataFrame:
-    """Maps are not comparable in Spark SQL; compare them as sorted entry arrays."""
-    cols = []
-    for field in df.schema.fields:
-        if isinstance(field.dataType, T.MapType):
-            cols.append(F.array_sort(F.map_entries(field.name)).alias(field.name))
-        else:
-            cols.append(F.col(field.name))
-    return df.select(*cols)
-
-
-def changes_anything(current: DataFrame, new_rows: DataFrame) -> bool:
-    """True when some new row is not already present, identical, in ``current``."""
-    diff = _comparable(new_rows.select(*current.columns)).subtract(_comparable(current))
-    return not diff.isEmpty()
+def _same(a: F.Column, b: F.Column, kind: T.DataType) -> F.Column:
+    """Equal values; maps of doubles may differ by rounding, which depends on the order of sums."""
+    if not isinstance(kind, T.MapType):
+        return a.eqNullSafe(b)
+    left, right = F.array_sort(F.map_entries(a)), F.array_sort(F.map_entries(b))
+    close = F.zip_with(left, right, lambda x, y: F.coalesce((x["key"] == y["key"]) & (
+        F.abs(x["value"] - y["value"]) <= 1e-9 * F.greatest(F.abs(x["value"]), F.abs(y["value"]))), F.lit(False)))
+    return F.coalesce(F.forall(close, lambda same: same), a.isNull() & b.isNull())
+
+
+def changes_anything(current: DataFrame, new_rows: DataFrame, keys: list[str]) -> bool:
+    """True when some new row is missing from ``current`` or differs from the row with its key."""
+    values = [f for f in current.schema if f.name not in keys]
+    stored = current.select(*keys, F.struct(*(F.col(f.name) for f in values)).alias("_stored"))
+    same = F.col("_stored").isNotNull()
+    for field in values:
+        same = same & _same(F.col(field.name), F.col("_stored")[field.name], field.dataType)
+    return not new_rows.join(stored, keys, "left").where(~same).isEmpty()

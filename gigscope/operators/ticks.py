@@ -22,7 +22,7 @@ def parse_ticks(lines: DataFrame) -> DataFrame:
     """Add ``reason`` (null when valid), ``slot``, ``price`` (decimal) and ``volume`` to each line."""
     f = tick_fields("line")
     return lines.select("line", f["reason"].alias("reason"), f["slot"].alias("slot"),
-                        f["price"].alias("price"), f["volume"].alias("volume"))
+                        f["price"].alias("price"), f["rough_price"].alias("rough_price"), f["volume"].alias("volume"))
 
 
 def bad_ticks(lines: DataFrame) -> DataFrame:
@@ -34,12 +34,15 @@ def slot_partials(parsed: DataFrame) -> DataFrame:
     """Per slot: exact price sum, line count and 64-bit volume sum of valid lines."""
     return (parsed.where(F.col("reason").isNull())
                   .groupBy("slot")
-                  .agg(F.sum("price").alias("price_sum"), F.count("*").alias("n"),
+                  .agg(F.sum("price").alias("price_sum"), F.count("price").alias("n_exact"),
+                       F.sum("rough_price").alias("rough_sum"), F.count("*").alias("n"),
                        F.sum(F.col("volume").cast("bigint")).alias("total_volume")))
 
 
 def finish_bars(partials: DataFrame) -> DataFrame:
-    return partials.select("slot", (F.col("price_sum").cast("double") / F.col("n")).alias("avg_price"),
+    """Mean price and total volume; a slot with a price too long for exact sums uses doubles."""
+    total = F.when(F.col("n_exact") == F.col("n"), F.col("price_sum").cast("double")).otherwise(F.col("rough_sum"))
+    return partials.select("slot", (total / F.col("n")).alias("avg_price"),
                            F.col("total_volume").cast("bigint").alias("total_volume"))
 
 

@@ -95,7 +95,6 @@ class ModelInputs:
 
     @cached_property
     def artist_clusters(self) -> DataFrame:
-        self.serving_tables()
         return clustering.assign_clusters(self.artist_features, self.fixed_centres).select(
             "artist_id", "feature", "cluster")
 
@@ -103,7 +102,6 @@ class ModelInputs:
     def requested_artist_clusters(self) -> DataFrame:
         """Clusters of the artists that requests name, only: the nearest-centre search
         runs over the requested artists instead of the whole artists table."""
-        self.serving_tables()
         asked = self.requests.where(F.col("artist_id").isNotNull()).select("artist_id").distinct()
         artists = self.artist_features.join(asked, "artist_id", "left_semi")
         return clustering.assign_clusters(artists, self.fixed_centres).select("artist_id", "feature", "cluster")

@@ -17,7 +17,7 @@ from gigscope import schemas
 from gigscope.operators.ticks import finish_bars, parse_ticks, slot_partials
 from gigscope.streaming.common import append_tagged, latest_per_key, read_stream
 
-UPDATES_SCHEMA = "slot STRING, price_sum DECIMAL(38,18), n BIGINT, total_volume BIGINT, batch_id BIGINT"
+UPDATES_SCHEMA = "slot STRING, price_sum DECIMAL(38,18), n_exact BIGINT, rough_sum DOUBLE, n BIGINT, total_volume BIGINT, batch_id BIGINT"
 
 
 def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_root: str,
