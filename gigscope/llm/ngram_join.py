@@ -1,21 +1,21 @@
 """Exact Jaccard join of documents on word shingles, with a token-group matrix.
 
-Documents with equal shingle sets are one *class* from the start.  The rest goes
-in two passes over *prefixes*: of a set with ``n`` shingles, the first
-``n / 4 + 1`` in one fixed order (rare ones first) must hold one that any partner
-at 0.75 or above has in its own prefix.
+Documents with equal shingle sets are one *class* from the start.  Of a set with
+``n`` shingles, the *prefix* is the first ``n / 4 + 1`` in one fixed order (rare
+ones first); two partners at 0.75 or above have a prefix shingle in common.
 
-1. Grouping: every class names the class it shares most prefix shingles with; the
-   pairs that pass the exact test make groups of similar documents.
+1. Grouping: every class joins the group of the class it shares most prefix
+   shingles with, and of its own size.  Similar documents meet in one group, linked or not.
 2. Token-group matrix: each shingle is stored with the groups whose union holds it.
-   Only pairs of classes from different groups that share enough prefix shingles
-   to be able to qualify are opened and tested exactly.
-
-Groups that are linked in the second pass become one component.
+   That bounds what a class can share with any member of a group.
+3. Only groups whose bound allows the threshold are opened: there the class is
+   compared with the members by their whole sets.  The texts of a large group are
+   dealt over many tasks, and each task reports a spanning set of links only.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,9 +29,14 @@ from gigscope.session import new_run_dir
 
 WORDS = 5
 THRESHOLD = 75  # per cent
-COMMON_SHINGLES = 1 << 17
+COMMON_SHINGLES = 1 << 19
 BUCKET_SHINGLES = 1 << 19
 BITMAP_BITS = 1 << 23
+MATRIX_CELLS = 1 << 22
+TILE_ROWS = 1024
+SIZE_BAND = 1.1  # the sets of a group differ in size by less than this factor
+BLOCK_ROWS = 64
+BLOCK_SHINGLES = 1 << 21
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -164,44 +169,24 @@ def link_documents(docs: DataFrame) -> DataFrame:
     classes = sizes.where("n_shingles > 0").groupBy("class").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     nearest = shared.select(F.explode(F.arrays_zip("a", "b", "times")).alias("p")).groupBy("p.a", "p.b") \
-        .agg(F.sum("p.times").alias("times"))
-    nearest = _able_to_qualify(nearest, classes).groupBy("a").agg(F.max_by("b", F.struct("times", "b")).alias("b"))
-    _exact_links(docs, nearest, path + "/first")
-    links = spark.read.parquet(path + "/first")
-    groups = connected_components(links)
-
-    # The matrix: shingle -> groups, and the classes to open when a group qualifies.
-    members = shared.select("bucket", F.explode("members").alias("class")) \
-        .join(groups.withColumnRenamed("node", "class"), "class", "left") \
-        .select("bucket", "class", F.coalesce("component", "class").alias("group"))
-
-    def open_groups(matrix: pa.Table, owners: pa.Table) -> pa.Table:
-        tokens, classes = _gather(matrix)
-        if not len(tokens):
-            return pairs_schema.empty_table()
-        names = owners.column("class").to_numpy()
-        by = np.argsort(names)
-        group = owners.column("group").to_numpy()[by][np.searchsorted(names[by], classes)]
-        runs = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
-        found: dict[tuple[int, int], int] = {}
-        mixed = np.add.reduceat(group != np.repeat(group[runs], np.diff(np.append(runs, len(group)))), runs)
-        for at in np.flatnonzero(mixed):
-            end = runs[at + 1] if at + 1 < len(runs) else len(tokens)
-            own, of = classes[runs[at]:end], group[runs[at]:end]
-            for i in range(len(own) - 1):
-                for b in own[i + 1:][of[i + 1:] != of[i]].tolist():
-                    found[own[i], b] = found.get((own[i], b), 0) + 1
-        pairs = np.array(list(found), np.int64).reshape(-1, 2)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "times": np.array(list(found.values()), np.int64)},
-                        schema=pairs_schema)
-
-    pairs_schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("times", pa.int64())])
+        .agg(F.sum("p.times").alias("times")).groupBy("a").agg(F.max_by("b", F.struct("times", "b")).alias("b"))
+    nearest.write.parquet(path + "/nearest")
+    nearest = spark.read.parquet(path + "/nearest")
+    placed = classes.join(nearest.toDF("class", "near"), "class", "left") \
+        .join(nearest.toDF("near", "far"), "near", "left") \
+        .select("class", "n", F.xxhash64(F.coalesce("far", "near", "class"), F.floor(F.log(SIZE_BAND, "n"))).alias("group"))
+    placed.write.parquet(path + "/placed")
+    placed = spark.read.parquet(path + "/placed")
+
+    members = shared.select("bucket", F.explode("members").alias("class")).join(placed, "class")
     matrix = spark.read.parquet(path + "/shared").select("bucket", "tokens", "classes")
-    candidates = matrix.groupBy("bucket").cogroup(members.groupBy("bucket")) \
-        .applyInArrow(open_groups, "a long, b long, times long").groupBy("a", "b").agg(F.sum("times").alias("times"))
-    opened = _able_to_qualify(candidates, classes).select("a", "b")
-    _exact_links(docs, opened, path + "/second")
-    components = connected_components(links.union(spark.read.parquet(path + "/second")))
+    queries = matrix.groupBy("bucket").cogroup(members.groupBy("bucket")) \
+        .applyInArrow(_overlaps, "class long, group long, times long") \
+        .groupBy("class", "group").agg(F.sum("times").alias("times"))
+    _able_to_qualify(queries, placed).write.parquet(path + "/queries")
+    queries = spark.read.parquet(path + "/queries")
+    _exact_links(docs, queries, placed, path + "/links")
+    components = connected_components(spark.read.parquet(path + "/links"))
 
     labelled = sizes.join(components.withColumnRenamed("node", "class"), "class", "left") \
         .withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "class")))
@@ -210,18 +195,70 @@ def link_documents(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
 
 
-def _able_to_qualify(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs whose sizes and number of common prefix shingles (``times``) allow the threshold.
+def _overlaps(matrix: pa.Table, owners: pa.Table) -> pa.Table:
+    """How many prefix shingles each class shares with the union of its own group's others, and of lower groups.
+
+    Groups without a set of a size that a partner can have are left out.
+    """
+    schema = pa.schema([("class", pa.int64()), ("group", pa.int64()), ("times", pa.int64())])
+    tokens, classes = _gather(matrix)
+    if not len(tokens):
+        return schema.empty_table()
+    names, at = np.unique(owners.column("class").to_numpy(), return_index=True)
+    groups, group_of = np.unique(owners.column("group").to_numpy()[at], return_inverse=True)
+    size = owners.column("n").to_numpy()[at]
+    low, high = np.full(len(groups), size.max()), np.zeros(len(groups), np.int64)
+    np.minimum.at(low, group_of, size)
+    np.maximum.at(high, group_of, size)
+    who = np.searchsorted(names, classes)
+    group = group_of[who]
+    by = np.lexsort((group, tokens))
+    tokens, who, group = tokens[by], who[by], group[by]
+    new_token = np.append(True, tokens[1:] != tokens[:-1])
+    cells = np.flatnonzero(new_token | np.append(True, group[1:] != group[:-1]))  # one per shingle and group
+    held_by, holders = group[cells], np.diff(np.append(cells, len(tokens)))
+    first = np.flatnonzero(new_token[cells])
+    width = np.diff(np.append(first, len(cells)))
+    row = np.cumsum(new_token) - 1
+    steps = np.cumsum(width[row]) // MATRIX_CELLS
+    found = []
+    for start, end in zip(*_bounds(steps)):
+        widths = width[row[start:end]]
+        cell = ragged(np.arange(len(cells)), first[row[start:end]], widths)
+        query = np.repeat(np.arange(start, end), widths)
+        asked = (held_by[cell] < group[query]) | ((held_by[cell] == group[query]) & (holders[cell] > 1))
+        size_of = size[who[query]]
+        asked &= (100 * high[held_by[cell]] >= THRESHOLD * size_of) & (100 * size_of >= THRESHOLD * low[held_by[cell]])
+        pairs, times = np.unique(who[query[asked]] * len(groups) + held_by[cell[asked]], return_counts=True)
+        found.append(pa.table([names[pairs // len(groups)], groups[pairs % len(groups)], times], schema=schema))
+    return pa.concat_tables(found)
+
+
+def _bounds(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of equal values."""
+    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+    return starts, np.append(starts[1:], len(values))
+
+
+def _able_to_qualify(queries: DataFrame, placed: DataFrame) -> DataFrame:
+    """Queries whose number of shared prefix shingles (``times``) allows the threshold with a member of the group.
 
     Of two partners, the one whose prefix ends first shares all its prefix
-    shingles but the few that it may miss.
+    shingles but the few that it may miss.  What two sets must share grows up to
+    equal sizes and then falls, so the group's smallest and largest possible
+    partners give the bound; rounding can lower it by one.
     """
-    size = classes.select("class", "n")
-    needed = F.ceil(F.lit(THRESHOLD) * (F.col("n_a") + F.col("n_b")) / (100 + THRESHOLD))
-    spare = F.greatest(*(F.col(n) - F.floor(F.col(n) / 4) - 1 for n in ("n_a", "n_b")))
-    return pairs.join(size.toDF("a", "n_a"), "a").join(size.toDF("b", "n_b"), "b").where(
-        (F.col("times") >= needed - spare)
-        & (100 * F.least("n_a", "n_b") >= THRESHOLD * F.greatest("n_a", "n_b")))
+    sizes = placed.groupBy("group").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    low = F.greatest("low", F.ceil(F.col("n") * THRESHOLD / 100))
+    high = F.least("high", F.floor(F.col("n") * 100 / THRESHOLD))
+
+    def needed(other):
+        spare = F.greatest(*(n - F.floor(n / 4) - 1 for n in (F.col("n"), other)))
+        return F.ceil(THRESHOLD * (F.col("n") + other) / (100 + THRESHOLD)) - spare
+
+    return queries.join(placed.select("class", "n", F.col("group").alias("own")), "class").join(sizes, "group") \
+        .where((low <= high) & (F.col("times") >= F.least(needed(low), needed(high)) - 1)) \
+        .select("class", "group", "own", "n")
 
 
 def _gather(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -247,15 +284,54 @@ def _bitmap(classes: DataFrame) -> np.ndarray:
     return np.unpackbits(bitmap.view(np.uint8), bitorder="little").astype(bool)
 
 
-def _exact_links(docs: DataFrame, pairs: DataFrame, path: str) -> None:
-    """Write the pairs of classes whose sets reach the threshold.
-
-    The bitmap only spares most other documents the way to the join.
+def _spanning_links(table: pa.Table) -> pa.Table:
+    """Compare all sets of a task; link each class to the first one of its component."""
+    names, sets = table.column("class").to_numpy(), table.column("shingles").combine_chunks()
+    n = len(names)
+    owner = np.repeat(np.arange(n), sets.value_lengths().to_numpy())
+    sizes = np.bincount(owner, minlength=n)
+    _, token, times = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    several = times > 1
+    owner, token = owner[several[token]], (np.cumsum(several) - 1)[token[several[token]]]
+    by = np.argsort(token, kind="stable")
+    owner, token = owner[by], token[by]
+    distinct = int(several.sum())
+    width = max(1, min(distinct, MATRIX_CELLS // n))
+    component = np.arange(n)
+    for top in range(0, n, TILE_ROWS):
+        shared = np.zeros((min(TILE_ROWS, n - top), n), np.float32)
+        for left in range(0, distinct, width):
+            start, end = np.searchsorted(token, [left, left + width])
+            holds = np.zeros((n, width), np.float32)
+            holds[owner[start:end], token[start:end] - left] = 1
+            shared += holds[top:top + TILE_ROWS] @ holds.T
+        linked = 100 * shared >= THRESHOLD * (sizes[top:top + TILE_ROWS, None] + sizes - shared)
+        for row in np.flatnonzero(linked.sum(1) > 1):
+            reached = np.unique(component[linked[row]])
+            if len(reached) > 1:
+                component[np.isin(component, reached)] = reached[0]
+    other = component != np.arange(n)
+    return pa.table({"a": names[other], "b": names[component[other]]})
+
+
+def _exact_links(docs: DataFrame, queries: DataFrame, placed: DataFrame, path: str) -> None:
+    """Open the groups that queries ask for and write links that connect all partners at the threshold.
+
+    A large group is cut into blocks, and every two blocks meet in one task.  The
+    bitmap only spares most other documents the way to the join.
     """
     spark = docs.sparkSession
-    pairs.write.parquet(path + "-pairs")
-    pairs = spark.read.parquet(path + "-pairs")
-    asked = spark.sparkContext.broadcast(np.packbits(_bitmap(pairs.select(F.explode(F.array("a", "b")).alias("class")))))
+    visited = queries.where("`group` != own").select("group").distinct()
+    opened = queries.select("class", "group", "n").union(
+        placed.join(visited, "group", "left_semi").select("class", "group", "n")).distinct()
+    opened.write.parquet(path + "-opened")
+    opened = spark.read.parquet(path + "-opened")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = opened.groupBy("group").agg(F.count("*").alias("rows"), F.sum("n").alias("shingles")).where("rows > 1") \
+        .select("group", F.greatest(F.ceil(F.col("shingles") / BLOCK_SHINGLES), F.least(
+            F.ceil(F.col("rows") / BLOCK_ROWS), F.lit(math.isqrt(tasks) + 1))).alias("blocks"))
+    opened = opened.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("class"), "blocks"))
+    asked = spark.sparkContext.broadcast(np.packbits(_bitmap(opened.select("class"))))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap, seen = np.unpackbits(asked.value).view(bool), np.zeros(0, np.int64)
@@ -273,7 +349,8 @@ def _exact_links(docs: DataFrame, pairs: DataFrame, path: str) -> None:
 
     docs.mapInArrow(sets, "class long, shingles array<long>").write.parquet(path + "-sets")
     found = spark.read.parquet(path + "-sets").groupBy("class").agg(F.first("shingles").alias("shingles"))
-    both = pairs.join(found.toDF("a", "set_a"), "a").join(found.toDF("b", "set_b"), "b")
-    both.withColumn("shared", F.size(F.array_intersect("set_a", "set_b"))).where(
-        100 * F.col("shared") >= THRESHOLD * (F.size("set_a") + F.size("set_b") - F.col("shared"))) \
-        .select("a", "b").write.parquet(path)
+    meeting = opened.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .where("blocks = 1 or block != other") \
+        .select("class", "group", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    meeting.join(found, "class").groupBy("group", "i", "j").applyInArrow(
+        lambda table: _spanning_links(table.select(["class", "shingles"])), "a long, b long").write.parquet(path)

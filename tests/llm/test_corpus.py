@@ -29,8 +29,11 @@ def test_repeated_bytes_are_cut(spark, shard_bytes):
         i: bytes(b for at, b in enumerate(text) if (i, at) not in covered) for i, text in enumerate(raw)}
 
 
-def test_linked_documents_share_a_component(spark, monkeypatch):
+@pytest.mark.parametrize("block_rows", [3, 64])
+def test_linked_documents_share_a_component(spark, monkeypatch, block_rows):
     monkeypatch.setattr(ngram_join, "BUCKET_SHINGLES", 200)
+    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(ngram_join, "MATRIX_CELLS", 40 * block_rows)
     rng, texts = random.Random(5), [None, "", "a", "A", " \n"]
     for i in range(150):
         if i % 5 == 0:
