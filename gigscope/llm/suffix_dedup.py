@@ -102,7 +102,7 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, cap: int, lane: int = 2
     """For each suffix the one sorted before it, and how many bytes both start with, up to ``cap``.
 
     By Kasai's rule the next suffix in the text shares at least one byte less.
-    Lanes of ``lane`` suffixes advance side by side.
+    Lanes of ``lane`` suffixes advance side by side, eight bytes at a time while they can.
     """
     n = len(data)
     before = np.empty(n, np.int64)
@@ -110,6 +110,9 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, cap: int, lane: int = 2
     before[order[0]] = n
     padded = np.concatenate([data.astype(np.int16), np.full(cap + lane + 1, -1, np.int16)])
     other = np.concatenate([data.astype(np.int16), np.full(cap + lane + 1, -2, np.int16)])
+    words = np.zeros(n + 1, np.uint64)
+    for k in range(8):
+        words[:n] = words[:n] << np.uint64(8) | padded[k:k + n].astype(np.uint64)
     shared = np.zeros(n, np.int64)
     lanes = np.arange(0, n, lane)
     length = np.zeros(len(lanes), np.int64)
@@ -118,6 +121,13 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, cap: int, lane: int = 2
         lanes, length = lanes[inside], np.maximum(length[inside] - 1, 0)
         here = lanes + step
         there = before[here]
+        room = np.minimum(cap, n - np.maximum(here, there)) - 8
+        growing = np.flatnonzero(length <= room)
+        while len(growing):
+            reach = length[growing]
+            growing = growing[words[here[growing] + reach] == words[there[growing] + reach]]
+            length[growing] += 8
+            growing = growing[length[growing] <= room[growing]]
         growing = np.arange(len(here))
         while len(growing):
             reach = length[growing]
