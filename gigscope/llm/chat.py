@@ -32,7 +32,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The ``branches`` best root-to-leaf paths of each tree: ``conv_id``, ``branch`` and ``path`` (ids, root first).
 
     ``messages`` has ``conv_id``, ``id``, ``parent`` and ``score``.  Each self-join
-    doubles how far up every message sees.  A path's score is the sum over its
+    doubles how far up every message sees that has not reached its root.  A path's score is the sum over its
     messages, null counting as 0; ties go to the smaller last id.  A message whose
     parent is null or missing is a root.  Replies in a circle belong to no path.
     """
@@ -52,10 +52,11 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
             break
         above = reach.select("conv_id", F.col("id").alias("up"), F.col("up").alias("next"),
                              F.col("path").alias("more"), F.col("score").alias("extra"))
-        reach = reach.join(above, ["conv_id", "up"], "left").select(
+        complete = reach.where("up is null")
+        reach = reach.where("up is not null").join(above, ["conv_id", "up"], "left").select(
             "conv_id", "id", F.col("next").alias("up"),
             F.concat(F.coalesce("more", F.array().cast("array<long>")), "path").alias("path"),
-            (F.col("score") + F.coalesce("extra", F.lit(0.0))).alias("score"), "leaf")
+            (F.col("score") + F.coalesce("extra", F.lit(0.0))).alias("score"), "leaf").unionByName(complete)
         limit, step = limit * 2, step + 1
     order = Window.partitionBy("conv_id").orderBy(F.desc("score"), "id")
     return reach.where("leaf and up is null").withColumn("branch", F.row_number().over(order)) \
