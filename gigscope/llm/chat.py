@@ -7,6 +7,8 @@ anyone else.  Inside roles and texts the signs ``\\ < [ ]`` are written as
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,38 +31,49 @@ def unescape(text: Column) -> Column:
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
-    """The ``branches`` best root-to-leaf paths of each tree: ``conv_id``, ``branch`` and ``path`` (ids, root first).
+    """The messages on the ``branches`` best root-to-leaf paths of each tree: ``conv_id``, ``branch``, ``id``, ``place``.
+
+    ``messages`` has ``conv_id``, ``id``, ``parent`` and ``score``.  ``place`` counts
+    from 0 at the root.  A path's score is the sum over its messages, null counting
+    as 0; ties go to the smaller last id.  A message whose parent is null or missing
+    is a root.  Replies in a circle belong to no path.
 
-    ``messages`` has ``conv_id``, ``id``, ``parent`` and ``score``.  Each self-join
-    doubles how far up every message sees that has not reached its root.  A path's score is the sum over its
-    messages, null counting as 0; ties go to the smaller last id.  A message whose
-    parent is null or missing is a root.  Replies in a circle belong to no path.
+    Self-joins double how far up every message points until all have met their
+    root.  The chosen leaves then walk the same pointers, longest first, and reach
+    each message above them once, so no row ever holds a whole path.
     """
     spark, folder = messages.sparkSession, new_run_dir(messages.sparkSession, "reply-trees")
     nodes = messages.select("conv_id", "id", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))
     known = nodes.select("conv_id", F.col("id").alias("parent"), F.lit(True).alias("known"))
-    leaf = nodes.where("parent is not null").select("conv_id", F.col("parent").alias("id"), F.lit(True).alias("replied")).distinct()
-    reach = nodes.join(known, ["conv_id", "parent"], "left").join(leaf, ["conv_id", "id"], "left").select(
-        "conv_id", "id", F.when(F.col("known"), F.col("parent")).alias("up"), F.array("id").alias("path"), "score",
-        F.col("replied").isNull().alias("leaf"))
-    limit, step = 1, 0
+    replied = nodes.where("parent is not null").select("conv_id", F.col("parent").alias("id"), F.lit(True).alias("replied")).distinct()
+    reach = nodes.join(known, ["conv_id", "parent"], "left").join(replied, ["conv_id", "id"], "left").select(
+        "conv_id", "id", F.when(F.col("known"), F.col("parent")).alias("up"), "score",
+        F.when(F.col("known"), 1).otherwise(0).cast("long").alias("depth"), F.col("replied").isNull().alias("leaf"))
+    levels, total = [], 0
     while True:
-        reach.write.parquet(f"{folder}/{step}")
-        reach = spark.read.parquet(f"{folder}/{step}")
-        open_ends, total = reach.agg(F.count("up"), F.count("*")).first()
-        if not open_ends or limit > total:
+        reach.write.parquet(f"{folder}/{len(levels)}")
+        levels.append(spark.read.parquet(f"{folder}/{len(levels)}"))
+        open_ends, rows = levels[-1].agg(F.count("up"), F.count("*")).first()
+        total = max(total, rows)
+        settled = reduce(DataFrame.unionByName, [level.where("up is null") for level in levels])
+        if not open_ends or 2 ** (len(levels) - 1) > total:
             break
-        above = reach.select("conv_id", F.col("id").alias("up"), F.col("up").alias("next"),
-                             F.col("path").alias("more"), F.col("score").alias("extra"))
-        complete = reach.where("up is null")
-        reach = reach.where("up is not null").join(above, ["conv_id", "up"], "left").select(
-            "conv_id", "id", F.col("next").alias("up"),
-            F.concat(F.coalesce("more", F.array().cast("array<long>")), "path").alias("path"),
-            (F.col("score") + F.coalesce("extra", F.lit(0.0))).alias("score"), "leaf").unionByName(complete)
-        limit, step = limit * 2, step + 1
+        below = levels[-1].where("up is not null")
+        above = settled.unionByName(below).select(
+            "conv_id", F.col("id").alias("up"), F.col("up").alias("next"), F.col("score").alias("extra"), F.col("depth").alias("more"))
+        reach = below.join(above, ["conv_id", "up"]).select(
+            "conv_id", "id", F.col("next").alias("up"), (F.col("score") + F.col("extra")).alias("score"),
+            (F.col("depth") + F.col("more")).alias("depth"), "leaf")
     order = Window.partitionBy("conv_id").orderBy(F.desc("score"), "id")
-    return reach.where("leaf and up is null").withColumn("branch", F.row_number().over(order)) \
-        .where(F.col("branch") <= branches).select("conv_id", "branch", "path")
+    paths = settled.where("leaf").withColumn("branch", F.row_number().over(order)) \
+        .where(F.col("branch") <= branches).select("conv_id", "branch", "id", F.col("depth").alias("place"))
+    for step in reversed(range(len(levels) - 1)):
+        jumps = levels[step].where("up is not null").select("conv_id", "id", "up")
+        here = F.struct("id", "place")
+        there = F.struct(F.col("up").alias("id"), (F.col("place") - 2 ** step).alias("place"))
+        both = F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, there))
+        paths = paths.join(jumps, ["conv_id", "id"], "left").select("conv_id", "branch", F.inline(both))
+    return paths
 
 
 def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -70,7 +83,7 @@ def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``text`` and ``score``.  Null roles and texts count as empty; further columns
     are ignored.
     """
-    turns = best_paths(messages, branches).select("conv_id", "branch", F.posexplode("path").alias("place", "id"))
+    turns = best_paths(messages, branches)
     role, text = (escape(F.coalesce(c, F.lit(""))) for c in ("role", "text"))
     ours = F.coalesce(F.col("role") == ASSISTANT, F.lit(False))
     written = messages.select(

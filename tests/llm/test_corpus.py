@@ -127,3 +127,22 @@ def test_empty_tables(spark):
     assert quality_rules.apply_rules(docs, labels).count() == 0
     assert line_model.score_documents(docs, labels).count() == 0
     assert class_model.score_texts(docs.selectExpr("*", "false as own"), "own").count() == 0
+
+
+def test_best_paths_of_random_trees(spark):
+    rng, rows = random.Random(5), [(0, i, i - 1 if i else None, 1.0) for i in range(70)]
+    for tree in range(1, 30):
+        rows += [(tree, i, rng.randrange(i) if i else rng.choice([None, 99]), rng.choice([None, 1.0, 2.0])) for i in range(rng.randint(1, 12))]
+    rows += [(30, 0, 1, 1.0), (30, 1, 0, 1.0), (30, 2, 1, 1.0)]
+    expected = set()
+    for tree in range(30):
+        nodes = {i: (parent, score or 0.0) for t, i, parent, score in rows if t == tree}
+        paths = []
+        for leaf in nodes.keys() - {parent for parent, _ in nodes.values()}:
+            path, at = [], leaf
+            while at in nodes:
+                path, at = [at, *path], nodes[at][0]
+            paths.append((-sum(nodes[i][1] for i in path), leaf, path))
+        expected |= {(tree, branch, i, place) for branch, (_, _, path) in enumerate(sorted(paths)[:2], 1) for place, i in enumerate(path)}
+    found = chat.best_paths(spark.createDataFrame(rows, "conv_id long, id long, parent long, score double"), 2).collect()
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
