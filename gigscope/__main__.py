@@ -9,6 +9,7 @@ The session takes its settings from spark-submit; set ``spark.checkpoint.dir``
 from __future__ import annotations
 
 import argparse
+import inspect
 import os
 import sys
 
@@ -24,9 +25,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("output", help="where to write the job's result as Parquet (must not exist)")
+    parser.add_argument("--target", help="table or model folder that the job goes on with, if it keeps one")
     args = parser.parse_args(argv)
+    kept = {"target": args.target} if args.target else {}
+    if kept and "target" not in inspect.signature(JOBS[args.job]).parameters:
+        parser.error(f"{args.job} keeps no table to go on with")
     spark = build_session(app_name=f"gigscope-{args.job}")
-    JOBS[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.output)
+    JOBS[args.job](spark, args.data_dir, **kept).write.mode("errorifexists").parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -39,9 +39,20 @@ def squared_norm(feature: str | Column) -> Column:
 
 
 def dense_vector(feature: str | Column, dimension: int) -> Column:
-    """Packed map -> dense ``ARRAY<DOUBLE>`` of length ``dimension``."""
-    return F.transform(F.sequence(F.lit(0), F.lit(dimension - 1)),
-                       lambda i: F.coalesce(F.element_at(col(feature), i), F.lit(0.0)))
+    """Packed map -> dense ``ARRAY<DOUBLE>`` of length ``dimension``.
+
+    One pass over the sorted entries: each follows the zeros since the one before it.
+    """
+    zero, start = F.lit(0.0), F.lit(-1)
+
+    def fill(entries: Column) -> Column:
+        pieces = F.transform(entries, lambda e, i: F.concat(
+            F.array_repeat(zero, e["key"] - F.coalesce(F.get(entries, i - 1)["key"], start) - 1), F.array(e["value"])))
+        last = F.coalesce(F.get(entries, F.size(entries) - 1)["key"], start)
+        return F.concat(F.flatten(pieces), F.array_repeat(zero, F.lit(dimension - 1) - last))
+
+    # Bound to a variable, so that the entries are sorted once.
+    return F.get(F.transform(F.array(F.array_sort(F.map_entries(col(feature)))), fill), F.lit(0))
 
 
 def centres_literal(centres: Sequence[Sequence[float]]) -> Column:

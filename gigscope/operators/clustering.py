@@ -87,10 +87,13 @@ def fit_kmeans(venue_features: DataFrame, dimension: int, k: int = K_CLUSTERS,
     """Fit k-means on the raw venue vectors (zero vectors included); returns the centres.
 
     The dense points are persisted for the iterations and released afterwards.
+    Without venues the only centre is the zero vector.
     """
     points = venue_features.select(array_to_vector(dense_vector("feature", dimension)).alias("features"))
     points = points.persist()
     try:
+        if points.isEmpty():
+            return [[0.0] * dimension]
         model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol, featuresCol="features").fit(points)
     finally:
         points.unpersist()

@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from gigscope.operators.indexing import with_row_index
 from gigscope.operators.terms import first_seen_genres
 
-# The dictionary is the vector dimension D; it is broadcast only while it stays
-# below this many entries, and joined by shuffle beyond it.
-BROADCAST_DICTIONARY_MAX_ROWS = 2_000_000
-
 
 def build_genre_dictionary(files: DataFrame) -> DataFrame:
     """Number distinct successful term names 0, 1, ... in first-seen order: ``(genre, genre_idx)``."""
@@ -26,19 +22,13 @@ def genre_count(dictionary: DataFrame) -> DataFrame:
     return dictionary.agg(F.count_distinct("genre").alias("n_genres"))
 
 
-def dictionary_side(genres: DataFrame, n_rows: int) -> DataFrame:
-    """The dictionary as a join side, broadcast only when its row count is small enough."""
-    side = genres.select("genre", "genre_idx")
-    return F.broadcast(side) if n_rows <= BROADCAST_DICTIONARY_MAX_ROWS else side
-
-
 def extend_genre_dictionary(genres: DataFrame, terms: DataFrame, n_genres: int) -> DataFrame:
     """Keep every genre row (``is_new`` false) and append unseen term names.
 
     New names get indices ``n_genres, n_genres + 1, ...`` in ascending code-point order.
     """
     names = terms.where(F.col("name").isNotNull()).select(F.col("name").alias("genre")).distinct()
-    new = names.join(dictionary_side(genres, n_genres), "genre", "left_anti")
+    new = names.join(genres.select("genre"), "genre", "left_anti")
     indexed = with_row_index(new, [F.col("genre")], "idx")
     added = indexed.select("genre", (F.lit(n_genres) + F.col("idx")).cast("int").alias("genre_idx"),
                            F.lit(True).alias("is_new"))

@@ -1,19 +1,17 @@
 """Approximate counts: distinct names, distinct performers, and heavy-hitter genres.
 
 Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), whose
-per-partition sketches merge in the shuffle.  The frequent-names estimate is a
-Misra-Gries summary: each partition keeps at most ``capacity`` counters, the
-summaries are merged and reduced again, and every estimate undercounts by at
-most N / (capacity + 1).
+per-partition sketches merge in the shuffle.  Frequent names come from
+Spark's ``approx_top_k``, a frequent-items sketch that merges the same way.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gigscope.functions.vectors import squared_norm
+
 DEFAULT_RSD = 0.01
 
 
@@ -30,53 +28,29 @@ def approx_distinct_performers(performances: DataFrame, rsd: float = DEFAULT_RSD
                       F.least("est", "n_performances").cast("bigint").alias("n_artists_est"))
 
 
-def _reduce_counters(names: pa.Array, counts: pa.Array, capacity: int) -> tuple[pa.Array, pa.Array]:
-    """Misra-Gries reduction: keep the largest ``capacity`` counters, less the next one's count."""
-    if len(names) <= capacity:
-        return names, counts
-    order = pc.array_sort_indices(counts, order="descending")
-    cut = counts.take(order)[capacity].as_py()
-    keep = order[:capacity]
-    kept_counts = pc.subtract(counts.take(keep), cut)
-    mask = pc.greater(kept_counts, 0)
-    return names.take(keep).filter(mask), kept_counts.filter(mask)
-
-
-def _partition_summaries(capacity: int):
-    def summarise(batches):
-        totals: dict = {}
-        for batch in batches:
-            col = batch.column(0).drop_null()
-            if len(col) == 0:
-                continue
-            vc = pc.value_counts(col)
-            for name, n in zip(vc.field("values").to_pylist(), vc.field("counts").to_pylist()):
-                totals[name] = totals.get(name, 0) + n
-            if len(totals) > 4 * capacity:
-                names, counts = _reduce_counters(pa.array(list(totals.keys()), pa.string()),
-                                                 pa.array(list(totals.values()), pa.int64()), capacity)
-                totals = dict(zip(names.to_pylist(), counts.to_pylist()))
-        names, counts = _reduce_counters(pa.array(list(totals.keys()), pa.string()),
-                                         pa.array(list(totals.values()), pa.int64()), capacity)
-        yield pa.RecordBatch.from_arrays([names, counts], names=["name", "est"])
-    return summarise
-
-
-def approx_top_names(terms: DataFrame, top: int = 20, capacity: int = 2000,
-                     min_share: float = 0.01) -> DataFrame:
+def approx_top_names(terms: DataFrame, top: int = 20, tracked: int = 10_000, min_share: float = 0.01) -> DataFrame:
     """Frequent non-null names with estimated row counts, at most ``top`` of them.
 
-    Guarantees, with N non-null rows: est <= true <= est + N / (capacity + 1);
-    names whose share is above ``top``'s complement are always listed; names
-    listed have an estimated (hence true) share of at least ``min_share``.
+    Counts are exact while there are at most three quarters of ``tracked`` names;
+    beyond that an estimate may be too high by a few ``tracked``-ths of all rows.
+    Listed names have an estimated share of at least ``min_share``.
     """
-    names = terms.select(F.col("name").cast("string"))
-    summaries = names.mapInArrow(_partition_summaries(capacity), "name STRING, est BIGINT")
-    merged = summaries.groupBy("name").agg(F.sum("est").alias("est"))
-    # A second Misra-Gries reduction over the merged counters keeps the bound.
-    ranked = merged.orderBy(F.desc("est"), F.asc("name")).limit(capacity + 1).collect()
-    n_rows = terms.where(F.col("name").isNotNull()).count()
-    cut = ranked[capacity]["est"] if len(ranked) > capacity else 0
-    rows = [(r["name"], r["est"] - cut) for r in ranked[:capacity] if r["est"] - cut > 0]
-    rows = [r for r in rows if r[1] >= min_share * n_rows][:top]
-    return terms.sparkSession.createDataFrame(rows, "name STRING, est_rows BIGINT")
+    found = terms.where(F.col("name").isNotNull()).agg(
+        F.expr(f"approx_top_k(name, {int(top)}, {int(tracked)})").alias("top"), F.count("*").alias("n_rows"))
+    return (found.select("n_rows", F.inline("top"))
+                 .where(F.col("count") >= F.lit(min_share) * F.col("n_rows"))
+                 .select(F.col("item").alias("name"), F.col("count").alias("est_rows")))
+
+
+def vector_norms(artists: DataFrame, venues: DataFrame) -> DataFrame:
+    """One row for each of ``artist`` and ``venue``: how the Euclidean lengths of ``feature`` are distributed."""
+    kinds = artists.sparkSession.createDataFrame([("artist",), ("venue",)], "kind STRING")
+    norms = artists.select(F.lit("artist").alias("kind"), "feature").unionByName(
+        venues.select(F.lit("venue").alias("kind"), "feature")).select("kind", F.sqrt(squared_norm("feature")).alias("norm"))
+    shares = [0.05, 0.25, 0.5, 0.75, 0.95]
+    stats = norms.groupBy("kind").agg(
+        F.count("*").alias("n_vectors"), F.count_if(F.col("norm") == 0).alias("n_zero"), F.avg("norm").alias("mean_norm"),
+        F.percentile_approx("norm", shares, 10_000).alias("p"), F.max("norm").alias("max_norm"))
+    return kinds.join(stats, "kind", "left").select(
+        "kind", F.coalesce("n_vectors", F.lit(0)).alias("n_vectors"), F.coalesce("n_zero", F.lit(0)).alias("n_zero"), "mean_norm",
+        *(F.get("p", F.lit(i)).alias(f"p{round(100 * share):02d}") for i, share in enumerate(shares)), "max_norm")

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gigscope.operators.dictionary import dictionary_side
 
 
 def folded(name: str | F.Column) -> F.Column:
@@ -25,9 +24,9 @@ def name_counts(terms: DataFrame) -> DataFrame:
                  .agg(F.count("*").alias("term_rows"), F.count_distinct("id").alias("n_artists")))
 
 
-def genres_missing_from_dictionary(terms: DataFrame, genres: DataFrame, n_genres: int) -> DataFrame:
+def genres_missing_from_dictionary(terms: DataFrame, genres: DataFrame) -> DataFrame:
     """Term names the dictionary lacks, with their row and artist counts and a folded match flag."""
-    side = dictionary_side(genres, n_genres)
+    side = genres.select("genre", "genre_idx")
     missing = name_counts(terms).join(side.select(F.col("genre").alias("name")), "name", "left_anti")
     hits = side.select(F.col("genre").alias("f"), F.lit(True).alias("folded_match"))
     return (missing.join(hits, folded("name") == hits["f"], "left")
@@ -35,27 +34,27 @@ def genres_missing_from_dictionary(terms: DataFrame, genres: DataFrame, n_genres
                            F.coalesce("folded_match", F.lit(False)).alias("folded_match")))
 
 
-def genre_spelling_variants(terms: DataFrame, genres: DataFrame, n_genres: int) -> DataFrame:
+def genre_spelling_variants(terms: DataFrame, genres: DataFrame) -> DataFrame:
     """Folded names shared by two or more raw spellings."""
     counts = (terms.where(F.col("name").isNotNull()).groupBy("name").agg(F.count("*").alias("rows")))
     per_fold = (counts.groupBy(folded("name").alias("folded"))
                       .agg(F.count("*").cast("int").alias("n_spellings"), F.sum("rows").alias("term_rows"))
                       .where(F.col("n_spellings") >= 2))
-    side = dictionary_side(genres, n_genres).select(F.col("genre").alias("folded"),
+    side = genres.select("genre", "genre_idx").select(F.col("genre").alias("folded"),
                                                    F.lit(True).alias("in_dictionary"))
     return (per_fold.join(side, "folded", "left")
                     .select("folded", "n_spellings", "term_rows",
                             F.coalesce("in_dictionary", F.lit(False)).alias("in_dictionary")))
 
 
-def artist_term_quality(terms: DataFrame, genres: DataFrame, n_genres: int) -> DataFrame:
+def artist_term_quality(terms: DataFrame, genres: DataFrame) -> DataFrame:
     """One-row quality report of the term history.
 
     Rows are first grouped by their full content (nulls equal), which yields the
     distinct-row count; every other measure is a per-row property, so it is
     summed over the groups weighted by their size.
     """
-    side = dictionary_side(genres, n_genres)
+    side = genres.select("genre", "genre_idx")
     exact = side.select(F.col("genre").alias("name"), F.lit(True).alias("known"))
     fold = side.select(F.col("genre").alias("_f"), F.lit(True).alias("fold_known"))
     distinct_rows = terms.groupBy("id", "name", "frequency", "weight").agg(F.count("*").alias("c"))

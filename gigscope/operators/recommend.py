@@ -31,11 +31,17 @@ def requests_with_cluster(requests: DataFrame, artist_clusters: DataFrame) -> Da
 def recommend_venues(requests: DataFrame, artist_clusters: DataFrame,
                      venue_clusters: DataFrame, n: int = TOP_N) -> DataFrame:
     """Up to ``n`` same-cluster venues of the requested metro, per request, ranked 1..n."""
+    return recommend_with_cluster(requests, artist_clusters, venue_clusters, n).drop("cluster")
+
+
+def recommend_with_cluster(requests: DataFrame, artist_clusters: DataFrame,
+                           venue_clusters: DataFrame, n: int = TOP_N) -> DataFrame:
+    """The recommendations together with the cluster that artist and venues share."""
     top = top_venues_per_cluster(
         venue_clusters.select("metro_id", "venue_id", "venue_name", "url", "lat", "lon", "cluster"), n)
     req = requests_with_cluster(requests.where(F.col("metro_id").isNotNull()), artist_clusters)
     return (req.join(top, ["metro_id", "cluster"])
-               .select("request_id", "artist_id", "metro_id", F.col("rank").cast("int").alias("rank"),
+               .select("request_id", "artist_id", "metro_id", "cluster", F.col("rank").cast("int").alias("rank"),
                        "venue_id", "venue_name", "url", "lat", "lon"))
 
 
@@ -45,16 +51,16 @@ def recommend_locations(recs: DataFrame) -> DataFrame:
 
 
 def recommend_all_pairs(artist_clusters: DataFrame, venue_clusters: DataFrame,
-                        n: int = TOP_N, broadcast_max_rows: int = 5_000_000) -> DataFrame:
+                        n: int = TOP_N, salts: int = 16) -> DataFrame:
     """Recommendations for every artist in every metro: ``(artist_id, metro_id, rank, venue_id)``.
 
-    The short list (at most n per metro and cluster) is broadcast when its
-    checked size allows, so the artist side is never shuffled.
+    Most artists may share one cluster, so each cluster's artists are dealt over
+    ``salts`` keys and its short list (at most n per metro) is repeated for each.
     """
     top = top_venues_per_cluster(venue_clusters.select("metro_id", "venue_id", "cluster"), n)
-    n_top = top.count()
-    side = F.broadcast(top) if n_top <= broadcast_max_rows else top
-    return (artist_clusters.select("artist_id", "cluster").join(side, "cluster")
+    top = top.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    dealt = artist_clusters.select("artist_id", "cluster", F.pmod(F.hash("artist_id"), F.lit(salts)).alias("salt"))
+    return (dealt.join(top, ["cluster", "salt"])
                            .select("artist_id", "metro_id", F.col("rank").cast("int").alias("rank"),
                                    "venue_id"))
 

@@ -49,8 +49,7 @@ def generate_artist_terms(spark: SparkSession, genres: DataFrame, n_draws: int,
     """Draws of artists with 6 to 25 random terms each: the flat term shape at load-test scale.
 
     Columns: draw_id, term_no, artist_id, name, frequency, weight.  Names come
-    from the dictionary by uniform index; the dictionary side is broadcast
-    only when ``n_genres`` is small.
+    from the dictionary by uniform index.
     """
     draws = spark.range(n_draws).select(
         F.col("id").alias("draw_id"),
@@ -65,7 +64,6 @@ def generate_artist_terms(spark: SparkSession, genres: DataFrame, n_draws: int,
         uniform(seed, d, t, "frequency").alias("frequency"),
         uniform(seed, d, t, "weight").alias("weight"))
     side = genres.select("genre_idx", F.col("genre").alias("name"))
-    side = F.broadcast(side) if n_genres <= 2_000_000 else side
     return terms.join(side, "genre_idx").select("draw_id", "term_no", "artist_id", "name",
                                                 "frequency", "weight")
 

@@ -14,37 +14,36 @@ from pyspark.sql import functions as F
 
 from gigscope.functions.columns import term_score
 from gigscope.functions.vectors import pack_entries
-from gigscope.operators.dictionary import dictionary_side
 from gigscope.operators.events import performances_of, usable_occurrences
 
 VENUE_KEY = ["metro_id", "venue_id"]
 
 
-def indexed_terms(terms: DataFrame, genres: DataFrame, n_genres: int) -> DataFrame:
+def indexed_terms(terms: DataFrame, genres: DataFrame) -> DataFrame:
     """Term rows with the genre index of an exact name match (null when unknown) and the score.
 
     ``terms`` has the history's columns (id, name, frequency, weight).
     """
     scored = terms.select(F.col("id").cast("string").alias("artist_id"),
                           F.col("name").alias("genre"), term_score().alias("score"))
-    return scored.join(dictionary_side(genres, n_genres), "genre", "left").select(
+    return scored.join(genres.select("genre", "genre_idx"), "genre", "left").select(
         "artist_id", "genre_idx", "score")
 
 
-def artist_vectors(terms: DataFrame, genres: DataFrame, n_genres: int) -> DataFrame:
+def artist_vectors(terms: DataFrame, genres: DataFrame) -> DataFrame:
     """Long-form artist vectors: ``(artist_id, genre_idx, value)``; only entries with a score."""
-    rows = indexed_terms(terms, genres, n_genres).where(
+    rows = indexed_terms(terms, genres).where(
         F.col("genre_idx").isNotNull() & F.col("score").isNotNull())
     return rows.groupBy("artist_id", "genre_idx").agg(F.sum("score").alias("value"))
 
 
-def artist_features(terms: DataFrame, genres: DataFrame, n_genres: int) -> DataFrame:
+def artist_features(terms: DataFrame, genres: DataFrame) -> DataFrame:
     """Packed artist vectors ``(artist_id, feature)``, one per artist id, zero vectors included.
 
     The rows are shuffled once by artist; both aggregation steps reuse that
     partitioning.
     """
-    rows = indexed_terms(terms, genres, n_genres).repartition("artist_id")
+    rows = indexed_terms(terms, genres).repartition("artist_id")
     long = rows.groupBy("artist_id", "genre_idx").agg(F.sum("score").alias("value"))
     return long.groupBy("artist_id").agg(pack_entries("genre_idx", "value").alias("feature"))
 

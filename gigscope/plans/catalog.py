@@ -26,7 +26,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         recommender.recommend_all_pairs, recommender.unresolved_requests,
         recommender.performance_artist_coverage,
         refresh.refresh_recommender, refresh.kmeans_venues, refresh.recommend_venues_after_refresh,
-        refresh.upsert_artists, refresh.upsert_venues,
+        refresh.upsert_artists, refresh.upsert_venues, refresh.recommend_venues_fitted,
+        refresh.venue_cluster_drift, refresh.refresh_from_raw_files, ingest.import_raw_files, recommender.artist_vector_norms,
         ticks.roll_up_ticks_30min, ticks.tick_bar_text, ticks.quarantine_bad_ticks,
         reports.artist_term_quality, reports.genres_missing_from_dictionary, reports.genre_spelling_variants,
         reports.approx_genre_count, reports.approx_top_genres, reports.approx_distinct_performers_per_metro,

@@ -43,14 +43,15 @@ def flatten_in_batches(files: DataFrame, target: str, bucket: str = "week",
     spark = files.sparkSession
     ledger = _ledger(spark, target)
     pending = files if ledger is None else files.join(ledger.select("file_name"), "file_name", "left_anti")
-    key = F.date_trunc(bucket, "fetched_at")
-    buckets = [r["b"] for r in pending.select(key.alias("b")).distinct().orderBy("b").collect()]
+    start = F.date_trunc(bucket, "fetched_at").alias("start")
+    buckets = pending.select(start).distinct().select("start", (F.col("start") + F.expr(f"interval 1 {bucket}")).alias("end")) \
+                     .orderBy("start").collect()
     done = 0
-    for b in buckets:
+    for b, end in buckets:
         if max_batches is not None and done >= max_batches:
             break
         batch_id = f"{b:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        batch_files = pending.where(key == F.lit(b))
+        batch_files = pending.where((F.col("fetched_at") >= F.lit(b)) & (F.col("fetched_at") < F.lit(end)))
         rows = terms.flatten_term_files(batch_files.select("file_name", "content"), keep_file=True)
         rows.withColumn("batch_id", F.lit(batch_id)).write.mode("errorifexists") \
             .parquet(f"{target}/rows/batch={batch_id}")
@@ -69,8 +70,11 @@ def read_flattened(spark: SparkSession, target: str) -> DataFrame:
     return rows.join(ledger, ["file_name", "batch_id"], "left_semi").select(*FLAT_COLUMNS)
 
 
-def resume_flatten_term_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten all term files in fetch-time batches into a resumable dataset and return it."""
-    target = new_run_dir(spark, "resume_flatten_term_files")
+def resume_flatten_term_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Flatten all term files in fetch-time batches into a resumable dataset and return it.
+
+    A run on the ``target`` of an earlier one goes on where that stopped.
+    """
+    target = target or new_run_dir(spark, "resume_flatten_term_files")
     flatten_in_batches(tables.term_files(spark, data_dir), target)
     return read_flattened(spark, target)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigscope.functions.columns import metro_key
 from gigscope.operators import dictionary, events, terms
 from gigscope.session import new_run_dir
-from gigscope.sources import sinks, tables
+from gigscope.sources import files, sinks, tables
 
 FLAT_TERM_SCHEMA = "artist_id STRING, line_no INT, pos INT, genre STRING, frequency DOUBLE, weight DOUBLE"
 
@@ -28,9 +29,9 @@ def flatten_term_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_file_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every raw term file; files set aside are written with their outcome."""
     run = new_run_dir(spark, "term_file_outcomes")
-    files = tables.term_files(spark, data_dir)
-    out = sinks.materialize(terms.term_file_outcomes(files), f"{run}/outcomes")
-    aside = files.join(out.where(F.col("outcome").isin("derived", "malformed", "failed_status")),
+    raw = tables.term_files(spark, data_dir)
+    out = sinks.materialize(terms.term_file_outcomes(raw), f"{run}/outcomes")
+    aside = raw.join(out.where(F.col("outcome").isin("derived", "malformed", "failed_status")),
                        "file_name")
     sinks.write_parquet(aside.select("file_name", "outcome", "fetched_at", "content"), f"{run}/set_aside",
                         partition_by=["outcome"])
@@ -72,9 +73,7 @@ def land_event_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "land_event_pages")
     pages = tables.event_pages(spark, data_dir)
     summary = sinks.materialize(events.land_summary(pages), f"{run}/landed_index")
-    landed = events.landed_pages(pages).select("crawl_id", metro_key("metro_tag").alias("metro_key"), "page",
-                                               "resultsPage")
-    sinks.land_pages(landed, f"{run}/pages", spread=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    sinks.land_pages(events.landed_pages(pages), f"{run}/pages", spread=int(spark.conf.get("spark.sql.shuffle.partitions")))
     return summary
 
 
@@ -102,8 +101,29 @@ def venue_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.venue_attribute_conflicts(tables.event_pages(spark, data_dir))
 
 
-def resume_flatten_term_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten all term files in resumable fetch-time batches and return the committed rows."""
-    from gigscope.plans.incremental import resume_flatten_term_files as run
+def write_model_inputs(responses: DataFrame, target: str) -> None:
+    """Write the terms and the dictionary found in raw term files as tables under ``target``.
+
+    Both are also written in their exchange formats, JSON lines and headerless CSV.
+    """
+    flat = terms.flatten_term_files(responses).select(
+        F.col("artist_id").alias("id"), F.col("genre").alias("name"), "frequency", "weight")
+    history = sinks.materialize(flat, tables.table_path(target, "artist_terms"))
+    sinks.write_flat_terms_json(history.withColumnRenamed("id", "artist_id"), f"{target}/artist_terms_json")
+    genres = sinks.materialize(dictionary.build_genre_dictionary(responses), tables.table_path(target, "genres"))
+    sinks.write_dictionary_csv(genres, f"{target}/genres_csv")
+
+
+def import_raw_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Turn raw folders into the tables that all other jobs read; returns their names and row counts.
 
-    return run(spark, data_dir)
+    ``data_dir`` holds ``term_files`` with raw responses and ``event_pages`` with
+    landed pages.  The tables go to ``target``, or to a new folder.
+    """
+    target = target or new_run_dir(spark, "import_raw_files")
+    stored = sinks.materialize(files.scan_term_responses(spark, f"{data_dir}/term_files"), tables.table_path(target, "term_files"))
+    sinks.write_parquet(files.scan_event_pages(spark, f"{data_dir}/event_pages"), tables.table_path(target, "event_pages"))
+    write_model_inputs(stored, target)
+    counts = [tables.read_table(spark, target, name).agg(F.lit(name).alias("name"), F.count("*").alias("n_rows"))
+              for name in ("term_files", "event_pages", "artist_terms", "genres")]
+    return reduce(DataFrame.unionByName, counts)

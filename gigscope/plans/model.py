@@ -59,7 +59,7 @@ class ModelInputs:
         """Long-form artist vectors: the given table, or aggregated from the term history."""
         if self._artist_vectors is not None:
             return self._artist_vectors
-        return vectors.artist_vectors(self.terms, self.genres, self.dimension)
+        return vectors.artist_vectors(self.terms, self.genres)
 
     @cached_property
     def artist_features(self) -> DataFrame:
@@ -68,7 +68,7 @@ class ModelInputs:
         The aggregation already hash-partitions by artist id, so sorting within
         partitions gives key-clustered files without another shuffle.
         """
-        df = vectors.artist_features(self.terms, self.genres, self.dimension).sortWithinPartitions("artist_id")
+        df = vectors.artist_features(self.terms, self.genres).sortWithinPartitions("artist_id")
         return sinks.materialize(df, f"{self.run_dir}/artists")
 
     @property

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigscope.operators import clustering, recommend, vectors
+from gigscope.operators import clustering, estimates, recommend, vectors
 from gigscope.operators.events import performances_of, usable_occurrences
 from gigscope.plans.model import ModelInputs
 from gigscope.sources import sinks
@@ -83,8 +83,11 @@ def recommend_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_artist_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of the requested artists, aggregated from their terms only."""
     m = ModelInputs(spark, data_dir, "lookup_artist_features")
-    return recommend.lookup_by_artist(m.requests, m.artist_features, ["feature"])
+    asked = m.requests.select(F.col("artist_id").alias("id")).distinct()
+    features = vectors.artist_features(m.terms.join(asked, "id", "left_semi"), m.genres)
+    return recommend.lookup_by_artist(m.requests, features, ["feature"])
 
 
 def lookup_artist_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,3 +183,8 @@ def recommend_venues_normalized(spark: SparkSession, data_dir: str) -> DataFrame
     venues = clustering.assign_clusters(
         m.venue_features.withColumn("feature", normalize("feature")), centres)
     return recommend.recommend_venues(m.requests, artists, venues)
+
+
+def artist_vector_norms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long artist and venue vectors are: the gap that crowds artists into few clusters."""
+    return estimates.vector_norms(*ModelInputs(spark, data_dir, "artist_vector_norms").serving_tables())

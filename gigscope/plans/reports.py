@@ -9,8 +9,7 @@ from gigscope.sources import tables
 
 
 def _terms_and_genres(spark: SparkSession, data_dir: str):
-    genres = tables.genres(spark, data_dir)
-    return tables.artist_terms(spark, data_dir), genres, genres.count()
+    return tables.artist_terms(spark, data_dir), tables.genres(spark, data_dir)
 
 
 def artist_term_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,13 +15,9 @@ def roll_up_ticks_30min(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the bars ``(slot, avg_price, total_volume)``.
     """
     run = new_run_dir(spark, "roll_up_ticks_30min")
-    parsed = T.parse_ticks(tables.ticks(spark, data_dir)).persist()
-    try:
-        bars = sinks.materialize(T.finish_bars(T.slot_partials(parsed)), f"{run}/bars")
-        parsed.where("reason IS NOT NULL").select("line", "reason") \
-              .write.mode("errorifexists").parquet(f"{run}/quarantine")
-    finally:
-        parsed.unpersist()
+    lines = tables.ticks(spark, data_dir)
+    bars = sinks.materialize(T.roll_up_ticks(lines), f"{run}/bars")
+    sinks.write_parquet(T.bad_ticks(lines), f"{run}/quarantine")
     sinks.write_text_lines(T.bar_lines(bars), f"{run}/bar_text", "slot")
     return bars
 

@@ -98,6 +98,9 @@ TABLES = {
     "rec_requests": REC_REQUESTS,
 }
 
+# Landed pages keep their fetch time to the microsecond.
+LANDED_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 # Standard CSV quoting: quotes inside a field are doubled, names may hold line breaks,
 # and no name reads as null.
 DICTIONARY_CSV = {"header": "false", "escape": '"', "quote": '"', "multiLine": "true", "nullValue": "\u0001",

@@ -29,10 +29,9 @@ def scan_artist_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_event_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Event-page documents, one ``{"resultsPage": ...}`` per line."""
-    schema = schemas.EVENT_PAGES["resultsPage"]
-    from pyspark.sql import types as T
-    return spark.read.schema(T.StructType([schema])).json(folder)
+    """Event-page documents in the columns of the event pages; landed folders give crawl and page."""
+    return (spark.read.schema(schemas.EVENT_PAGES).options(**schemas.LANDED_JSON).json(folder)
+                 .select(*schemas.EVENT_PAGES.fieldNames()))
 
 
 def scan_genre_dictionary(spark: SparkSession, path: str) -> DataFrame:

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigscope.schemas import DICTIONARY_CSV
+from gigscope.schemas import DICTIONARY_CSV, LANDED_JSON
 from pyspark.sql import types as T
 
 from gigscope import storage
+from gigscope.functions.columns import metro_key
 
 COMMIT_MARKER = "_COMMITTED"
 
@@ -91,15 +92,18 @@ def write_text_lines(lines: DataFrame, path: str, order_by: str) -> None:
 def land_pages(landed: DataFrame, path: str, spread: int | None = None) -> None:
     """Write each landed page as one JSON document under crawl_id / metro_key / page.
 
+    ``landed`` has the columns of the event pages.
+
     A landed page is a single row, so the one task holding it writes its only
     file; no shuffle is needed for the layout.  ``spread`` deals a small input
     round-robin over that many tasks, so its folders are written in parallel.
     Dynamic partition overwrite replaces only the page folders this run brings.
     """
-    out = landed.select("crawl_id", "metro_key", "page", "resultsPage")
+    out = landed.select("crawl_id", metro_key("metro_tag").alias("metro_key"), "page",
+                        "page_id", "metro_tag", "fetched_at", "resultsPage")
     if spread:
         out = out.repartition(spread)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**LANDED_JSON)
            .partitionBy("crawl_id", "metro_key", "page").json(path))
 
 

@@ -1,43 +1,57 @@
 """Land event pages as fetches stream in; a newer fetch of a page replaces the landed one.
 
-State per page key is tiny -- the best (fetched_at, page_id) with its event
-count, and the number of fetches -- so an older fetch arriving late can never
-displace a newer one, and the page payload never enters the state store.
+Every micro-batch first notes its fetches in a narrow index, then lands those of
+its pages that are the latest fetch of their key so far.  An older fetch that
+arrives late is only counted, and a replayed batch lands the same documents again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gigscope import schemas
 from gigscope.functions.columns import length_or_zero, metro_key
-from gigscope.operators.events import PAGE_KEY
-from gigscope.streaming.common import append_tagged, latest_per_key, read_stream
+from gigscope.operators.events import PAGE_KEY, landed_winners
+from gigscope.sources import files, sinks
+from gigscope.streaming.common import read_stream
 
-LANDING_SCHEMA = ("crawl_id BIGINT, metro_tag STRING, page INT, page_id BIGINT, fetched_at TIMESTAMP, "
-                  "n_events INT, n_fetches BIGINT, batch_id BIGINT")
+FETCH_SCHEMA = "metro_tag STRING, page INT, page_id BIGINT, fetched_at TIMESTAMP, n_events INT, crawl_id BIGINT"
+
+
+def read_fetches(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every fetch seen so far, once, without its page."""
+    return spark.read.schema(FETCH_SCHEMA).parquet(f"{out_dir}/fetches").dropDuplicates([*PAGE_KEY, "page_id"])
+
+
+def page_writer(out_dir: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fetches = batch.select(*PAGE_KEY, "page_id", "fetched_at",
+                               length_or_zero("resultsPage.results.event").cast("int").alias("n_events"))
+        fetches.write.mode("append").partitionBy("crawl_id").parquet(f"{out_dir}/fetches")
+        # The index is partitioned by crawl, so only the crawls of this batch are read.
+        known = read_fetches(batch.sparkSession, out_dir).join(batch.select(*PAGE_KEY).distinct(), PAGE_KEY, "left_semi")
+        newest = batch.join(landed_winners(known).select("page_id"), "page_id", "left_semi")
+        sinks.land_pages(newest, f"{out_dir}/pages")
+    return write
 
 
 def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
           available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     pages = read_stream(spark, schemas.EVENT_PAGES, source_dir, max_files_per_trigger)
-    slim = pages.select(*PAGE_KEY, "page_id", "fetched_at",
-                        length_or_zero("resultsPage.results.event").cast("int").alias("n_events"))
-    state = (slim.groupBy(*PAGE_KEY)
-                 .agg(F.max(F.struct("fetched_at", "page_id", "n_events")).alias("w"),
-                      F.count("*").alias("n_fetches"))
-                 .select(*PAGE_KEY, "w.page_id", "w.fetched_at", "w.n_events", "n_fetches"))
-    writer = (state.writeStream.outputMode("update").foreachBatch(append_tagged(f"{out_dir}/landing"))
-              .option("checkpointLocation", checkpoint))
+    writer = pages.writeStream.foreachBatch(page_writer(out_dir)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def read_landing(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = spark.read.schema(LANDING_SCHEMA).parquet(f"{out_dir}/landing")
-    latest = latest_per_key(rows, PAGE_KEY)
-    return latest.select(*PAGE_KEY, metro_key("metro_tag").alias("metro_key"), "page_id", "fetched_at",
-                         "n_events", F.col("n_fetches").cast("int").alias("n_fetches"))
+    """Per page key, the landed fetch, its event count and how often the key was fetched."""
+    fetches = read_fetches(spark, out_dir)
+    return (landed_winners(fetches).join(fetches.select("page_id", "n_events"), "page_id")
+            .select(*PAGE_KEY, metro_key("metro_tag").alias("metro_key"), "page_id", "fetched_at", "n_events", "n_fetches"))
+
+
+def read_pages(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The landed pages, in the columns of the event pages."""
+    return files.scan_event_pages(spark, f"{out_dir}/pages")

@@ -3,9 +3,11 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from gigscope.operators import clustering
+from gigscope.functions.vectors import dense_vector
+from gigscope.operators import clustering, estimates
 from gigscope.plans import refresh
 from gigscope.plans.model import ModelInputs
+from gigscope.sources import sinks
 
 
 def test_assignment_picks_nearest_centre_with_low_index_ties(spark):
@@ -57,6 +59,46 @@ def test_refresh_writes_a_committed_version(spark, sf0001, tmp_path):
     assert second > version
 
 
+def test_written_rows_sit_at_their_nearest_written_centre(spark, sf0001, tmp_path):
+    root = str(tmp_path / "model")
+    refresh.refresh_recommender(spark, sf0001, root)
+    model = refresh.read_model(spark, sinks.VersionedTable(spark, root).latest())
+    centres = np.array([r.centre for r in model["centres"].orderBy("cluster").collect()])
+    for table in ("artists", "venues"):
+        for r in model[table].collect():
+            x = np.zeros(centres.shape[1])
+            x[list(r.feature)] = list(r.feature.values())
+            distances = ((centres - x) ** 2).sum(axis=1)
+            assert distances[r.cluster] <= distances.min() * (1 + 1e-9) + 1e-9
+    artists = {r.artist_id: r.cluster for r in model["artists"].collect()}
+    venues = {(r.metro_id, r.venue_id): r.cluster for r in model["venues"].collect()}
+    answers = refresh.recommend_venues_fitted(spark, sf0001, root).collect()
+    assert answers and sinks.VersionedTable(spark, root).latest().endswith("v=000001")
+    for r in answers:
+        assert artists[r.artist_id] == venues[r.metro_id, r.venue_id] == r.cluster and 1 <= r.rank <= 5
+
+
+def test_cluster_moves(spark):
+    schema = "metro_id STRING, venue_id STRING, cluster INT"
+    old = spark.createDataFrame([("1", str(i), c) for i, c in enumerate([0, 0, 0, 1, 1])], schema)
+    new = spark.createDataFrame([("1", str(i), c) for i, c in [(0, 4), (1, 4), (2, 5), (3, 7), (9, 4)]], schema)
+    found = {tuple(r) for r in refresh.cluster_moves(old, new).collect()}
+    assert found == {(0, 4, 2, False), (0, 5, 1, True), (1, 7, 1, False), (1, None, 1, None), (None, 4, 1, None)}
+
+
+def test_dense_vector_fills_gaps(spark):
+    rows = [({1: 2.0, 4: 3.0},), ({},), ({0: 1.0, 5: 9.0},)]
+    dense = spark.createDataFrame(rows, "feature MAP<INT,DOUBLE>").select(dense_vector("feature", 6))
+    assert [r[0] for r in dense.collect()] == [[0, 2, 0, 0, 3, 0], [0] * 6, [1, 0, 0, 0, 0, 9]]
+
+
+def test_vector_norms(spark):
+    points = spark.createDataFrame([({0: 3.0, 1: 4.0},), ({},)], "feature MAP<INT,DOUBLE>")
+    found = {r.kind: r for r in estimates.vector_norms(points, points.limit(0)).collect()}
+    assert (found["artist"].n_vectors, found["artist"].n_zero, found["artist"].mean_norm, found["artist"].max_norm) == (2, 1, 2.5, 5.0)
+    assert tuple(found["venue"]) == ("venue", 0, 0, *[None] * 7)
+
+
 def test_fitted_centres_sit_at_the_mean_of_their_venues(spark, sf001):
     from gigscope.plans import refresh as refresh_jobs
 

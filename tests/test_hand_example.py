@@ -12,7 +12,7 @@ def _as_history(flat):
 
 def _artist_long(spark):
     flat = terms.flatten_term_files(fixtures.term_files(spark))
-    return vectors.artist_vectors(_as_history(flat), fixtures.genres(spark), 3)
+    return vectors.artist_vectors(_as_history(flat), fixtures.genres(spark))
 
 
 def test_flatten_skips_derived_malformed_failed_and_empty(spark):
@@ -39,7 +39,7 @@ def test_dictionary_in_first_seen_order(spark):
 def test_artist_vectors(spark):
     flat = terms.flatten_term_files(fixtures.term_files(spark))
     feats = {r.artist_id: dict(r.feature)
-             for r in vectors.artist_features(_as_history(flat), fixtures.genres(spark), 3).collect()}
+             for r in vectors.artist_features(_as_history(flat), fixtures.genres(spark)).collect()}
     assert feats == {"1": {0: 0.5, 1: 0.25}, "2": {1: 1.25, 2: 0.125}, "6": {}}
 
 
@@ -60,7 +60,7 @@ def test_clusters_and_recommendations_with_venue_centres(spark):
     vc = clustering.assign_clusters(venues, centres)
     assert {r.venue_id: r.cluster for r in vc.collect()} == {"9": 0, "10": 1, "11": 2}
     flat = terms.flatten_term_files(fixtures.term_files(spark))
-    ac = clustering.assign_clusters(vectors.artist_features(_as_history(flat), fixtures.genres(spark), 3), centres)
+    ac = clustering.assign_clusters(vectors.artist_features(_as_history(flat), fixtures.genres(spark)), centres)
     # Artist 2 ties between centres 0 and 2 at 1.578125; the lower index wins.
     assert {r.artist_id: r.cluster for r in ac.collect()} == {"1": 0, "2": 0, "6": 0}
     requests = spark.createDataFrame([(1, "1", "100"), (2, "99", "100"), (3, "2", "200")],

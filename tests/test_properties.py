@@ -13,8 +13,8 @@ from tests.compare import mismatches, spark_rows
 def test_artist_vectors_ignore_order_and_partitioning(spark, sf001):
     terms = tables.artist_terms(spark, sf001)
     genres = tables.genres(spark, sf001)
-    a = vectors.artist_vectors(terms, genres, 960)
-    b = vectors.artist_vectors(terms.repartition(13).orderBy(F.rand(7)), genres, 960)
+    a = vectors.artist_vectors(terms, genres)
+    b = vectors.artist_vectors(terms.repartition(13).orderBy(F.rand(7)), genres)
     import pandas as pd
     missing, extra = mismatches(a, pd.DataFrame(spark_rows(b), columns=a.columns), 2)
     assert not missing and not extra
@@ -22,7 +22,7 @@ def test_artist_vectors_ignore_order_and_partitioning(spark, sf001):
 
 def test_doubling_pages_doubles_venue_vectors(spark, sf001):
     pages = tables.event_pages(spark, sf001)
-    artist_long = vectors.artist_vectors(tables.artist_terms(spark, sf001), tables.genres(spark, sf001), 960)
+    artist_long = vectors.artist_vectors(tables.artist_terms(spark, sf001), tables.genres(spark, sf001))
     once = vectors.venue_vectors(pages, artist_long)
     # A copy of every page under another crawl doubles every booking.
     copy = pages.withColumn("crawl_id", F.col("crawl_id") + 1_000_000).withColumn("page_id", -F.col("page_id"))
@@ -54,7 +54,7 @@ def test_upsert_is_idempotent(spark, sf001, tmp_path):
     n_versions = len([p for p in os.listdir(root) if p.startswith("v=")])
     second = refresh.upsert_artist_table(spark, sf001, root)
     assert len([p for p in os.listdir(root) if p.startswith("v=")]) == n_versions
-    assert not merge.changes_anything(first, second) and not merge.changes_anything(second, first)
+    assert not merge.changes_anything(first, second, ["artist_id"])
     assert first.where("source = 'crawl'").count() > 0 and first.where("source = 'history'").count() > 0
 
 
@@ -64,4 +64,4 @@ def test_upsert_venues_keeps_stale_and_overwrites_recrawled(spark, sf001, tmp_pa
     assert out.groupBy("metro_id", "venue_id").count().where("count > 1").count() == 0
     assert {r.source for r in out.select("source").distinct().collect()} == {"old", "new"}
     again = refresh.upsert_venue_table(spark, sf001, root)
-    assert not merge.changes_anything(out, again)
+    assert not merge.changes_anything(out, again, ["metro_id", "venue_id"])

@@ -67,6 +67,8 @@ def test_page_landing_and_venue_vectors_replace_refetched_pages(spark, tmp_path)
         run_to_end(venue_stream.start(spark, src, artist_long, str(tmp_path / "vec"), str(tmp_path / "ck2")))
     landed = page_stream.read_landing(spark, str(tmp_path / "land")).collect()
     assert [(r.page_id, r.n_fetches, r.metro_key) for r in landed] == [(2, 3, "sk100")]
+    pages = page_stream.read_pages(spark, str(tmp_path / "land"))
+    assert pages.collect() == newer.collect()
     vec = [(r.venue_id, r.genre_idx, r.value) for r in venue_stream.read_vectors(spark, str(tmp_path / "vec")).collect()]
     assert vec == [("10", 1, 4.0)]
     batch = vectors.venue_vectors(first.unionByName(newer).unionByName(older_late), artist_long)
