@@ -119,6 +119,22 @@ def test_class_model_beats_word_frequencies(spark):
     assert len(scored) == len(rows) and sum(r["score"] for r in held) > 0.8 * sum(r["base_score"] for r in held)
 
 
+def test_every_word_gets_a_class(spark, monkeypatch):
+    rng, found = random.Random(6), []
+    rows = [(i, " ".join(f"{'abc'[k % 3]}{rng.randrange(800)}" for k in range(60)), i % 7 == 2) for i in range(1500)]
+    rows.append((1500, "a1 neverseen a2 neverseen neverseen", True))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, own boolean")
+    for table_words in (class_model.TABLE_WORDS, class_model.WORDS + 100):
+        monkeypatch.setattr(class_model, "TABLE_WORDS", table_words)
+        found.append(class_model.score_texts(docs, "own").orderBy("doc_id").collect())
+    held = [r for r in found[0] if r["held_out"]]
+    # Knowing which third of the words comes next is worth log10(3) = 0.48 a word.
+    assert sum(r["score"] - r["base_score"] for r in held) > 0.4 * sum(r["n_tokens"] for r in held)
+    assert (found[0][-1]["n_tokens"], found[0][-1]["n_known"]) == (6, 3)
+    for a, b in zip(*found):
+        assert a[:5] == b[:5] and a[5:] == pytest.approx(b[5:])
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
