@@ -27,9 +27,19 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the lowest-numbered document of every group of near duplicates."""
-    kept = ngram_join.link_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of every group of near duplicates, the lowest-numbered document's.
+
+    Rows have keys of their own, as ``doc_id`` may repeat or be null.  The keys are
+    written down, so every later read sees the same ones.
+    """
+    path = new_run_dir(spark, "keyed-documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path + "/rows")
+    keyed = spark.read.parquet(path + "/rows")
+    linked = ngram_join.link_documents(keyed.select(F.col("_row").alias("doc_id"), "text")) \
+        .select(F.col("doc_id").alias("_row"), "component_id")
+    kept = linked.join(keyed.select("_row", "doc_id"), "_row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
+    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

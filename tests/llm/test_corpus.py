@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from gigscope.llm import chat, class_model, line_model, ngram_join, quality_rules, suffix_dedup, top_k
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -58,6 +59,14 @@ def test_linked_documents_share_a_component(spark, monkeypatch, block_rows):
     assert found == {i: (len(s), lowest[i]) for i, s in enumerate(sets)}
 
 
+def test_one_row_of_each_group_stays(spark):
+    same, near, alone = (" ".join(f"{c}{k}" for k in range(60)) for c in "abc")
+    rows = [(7, same), (7, same), (7, same), (None, near), (9, near + " more"), (5, near), (None, alone), (None, None), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(7, same), (5, near), (None, alone), (None, None), (3, "")], key=str)
+
+
 def test_top_k_equals_a_full_sort(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in rng.normal(size=8).round(1)]) for i in range(300)]
