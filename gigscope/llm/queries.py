@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigscope.llm import (byte_bpe, chat, class_model, line_model, ngram_join, packing, quality_rules, suffix_dedup,
-                          token_files, top_k)
+from gigscope.llm import (byte_bpe, chat, class_model, hard_negatives, line_model, multiset_hash, ngram_join, packing,
+                          quality_rules, suffix_dedup, token_alignment, token_files, top_k)
 from gigscope.session import new_run_dir
 
 END_ID = 2
@@ -103,3 +103,35 @@ def line_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(id_remainder(5) != 0)
     return line_model.score_documents(docs, labels).select(
         "doc_id", (id_remainder(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def hard_negatives_of(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth vector: five for each of its five best vectors of the same label."""
+    vectors = hard_negatives.labelled_vectors(embeddings)
+    return hard_negatives.mine_hard_negatives(vectors, vectors.where("id % 100 = 0"))
+
+
+def compared_fingerprints(docs: DataFrame, edited: DataFrame) -> DataFrame:
+    """Fingerprints of documents and of edited versions of them, and how alike they and their neighbours are.
+
+    ``docs`` has ``doc_id`` and ``text``; ``edited`` has them too, and the neighbour as ``next_id``.
+    """
+    spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "fingerprints")
+    multiset_hash.fingerprint_texts(docs, ["doc_id"]).write.parquet(f"{path}/whole")
+    whole = spark.read.parquet(f"{path}/whole")
+    changed = multiset_hash.fingerprint_texts(edited, ["doc_id", "next_id"]).withColumnRenamed("fingerprint", "edited")
+    following = whole.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("following"))
+    return whole.join(changed, "doc_id").join(following, "next_id").select(
+        "doc_id", multiset_hash.as_text("fingerprint").alias("fingerprint"),
+        multiset_hash.as_text("edited").alias("edited_fingerprint"),
+        multiset_hash.likeness("fingerprint", "edited").alias("near_edited"),
+        multiset_hash.likeness("fingerprint", "following").alias("near_next"))
+
+
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align two tokenizers over all documents: groups, links and how common each document's id pairs are."""
+    aligned = token_alignment.align_texts(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                          tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counted = token_alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
