@@ -114,15 +114,17 @@ def hard_negatives_of(embeddings: DataFrame) -> DataFrame:
 def compared_fingerprints(docs: DataFrame, edited: DataFrame) -> DataFrame:
     """Fingerprints of documents and of edited versions of them, and how alike they and their neighbours are.
 
-    ``docs`` has ``doc_id`` and ``text``; ``edited`` has them too, and the neighbour as ``next_id``.
+    ``docs`` has ``doc_id`` and ``text``; ``edited`` has them too, the neighbour as
+    ``next_id``, and columns that are returned with the result.
     """
     spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "fingerprints")
+    keys = [c for c in edited.columns if c != "text"]
     multiset_hash.fingerprint_texts(docs, ["doc_id"]).write.parquet(f"{path}/whole")
-    whole = spark.read.parquet(f"{path}/whole")
-    changed = multiset_hash.fingerprint_texts(edited, ["doc_id", "next_id"]).withColumnRenamed("fingerprint", "edited")
+    multiset_hash.fingerprint_texts(edited, keys).withColumnRenamed("fingerprint", "edited").write.parquet(f"{path}/edited")
+    whole, changed = spark.read.parquet(f"{path}/whole"), spark.read.parquet(f"{path}/edited")
     following = whole.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("following"))
     return whole.join(changed, "doc_id").join(following, "next_id").select(
-        "doc_id", multiset_hash.as_text("fingerprint").alias("fingerprint"),
+        *keys, multiset_hash.as_text("fingerprint").alias("fingerprint"),
         multiset_hash.as_text("edited").alias("edited_fingerprint"),
         multiset_hash.likeness("fingerprint", "edited").alias("near_edited"),
         multiset_hash.likeness("fingerprint", "following").alias("near_next"))
