@@ -36,7 +36,7 @@ MATRIX_CELLS = 1 << 22
 TILE_ROWS = 1024
 SIZE_BAND = 1.1  # the sets of a group differ in size by less than this factor
 BLOCK_ROWS = 64
-BLOCK_SHINGLES = 1 << 21
+BLOCK_SHINGLES = 1 << 19
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
