@@ -71,9 +71,13 @@ def centre_distances(feature: str | Column, centres: Sequence[Sequence[float]])
     Uses |x|^2 + |c|^2 - 2 x.c, with x.c summed over the sparse entries of x
     only, and clamps rounding noise below zero.
     """
-    matrix = centres_literal(centres)
     norms = F.from_json(F.lit(json.dumps([float(sum(v * v for v in row)) for row in centres])),
                         "array<double>")
+    return distances_to(feature, centres_literal(centres), norms)
+
+
+def distances_to(feature: str | Column, matrix: Column, norms: Column) -> Column:
+    """``centre_distances`` for centres in a column, with their squared lengths."""
     entries = F.map_entries(col(feature))
     xx = squared_norm(feature)
     dots = F.transform(matrix, lambda c: F.aggregate(

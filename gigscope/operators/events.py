@@ -1,15 +1,15 @@
 """Concert listing pages -> landed pages, event occurrences, performances and reports.
 
 A page can be fetched more than once under the same (crawl, metro, page); only
-the latest fetch is *landed* (ties to the highest page id).  The winners are
-found on a few narrow columns and semi-joined back, so the nested page payload
-is never shuffled for the choice; adaptive execution broadcasts the winner set
-when it is small.
+the latest fetch is *landed* (ties to the highest page id).  Jobs that read
+events find the winners on a few narrow columns and semi-join them back, so the
+nested page payload is never shuffled for the choice.  Landing writes the whole
+pages: it shuffles them once, by page key, and chooses where it writes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gigscope.functions.columns import billing_weight, length_or_zero, metro_key
@@ -27,8 +27,15 @@ def landed_winners(pages: DataFrame) -> DataFrame:
 
 
 def landed_pages(pages: DataFrame) -> DataFrame:
-    """The event_pages rows that are the latest fetch of their page key."""
-    return pages.join(landed_winners(pages).select("page_id"), "page_id", "left_semi")
+    """The event_pages rows that are the latest fetch of their page key.
+
+    One shuffle by page key brings all fetches of a page together; the number of
+    partitions is fixed, so that a small input is still written by many tasks.
+    """
+    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    latest = Window.partitionBy(*PAGE_KEY).orderBy(F.desc("fetched_at"), F.desc("page_id"))
+    return (pages.repartition(tasks, *PAGE_KEY).withColumn("_place", F.row_number().over(latest))
+                 .where("_place = 1").drop("_place"))
 
 
 def land_summary(pages: DataFrame) -> DataFrame:

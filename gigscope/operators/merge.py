@@ -1,8 +1,9 @@
 """Key-based upserts of serving tables, written as new versions.
 
 Parquet has no in-place update, so an upsert is ``old rows whose key is not
-among the new rows`` plus ``the new rows``, written to a fresh version.  When
-the new rows are already present exactly, no version is written at all.
+among the new rows`` plus ``the new rows``, written to a fresh version.  Only
+partitions with changed rows need it; when the new rows are already present
+exactly, no version is written at all.
 """
 
 from __future__ import annotations
@@ -28,11 +29,15 @@ def _same(a: F.Column, b: F.Column, kind: T.DataType) -> F.Column:
     return F.coalesce(F.forall(close, lambda same: same), a.isNull() & b.isNull())
 
 
-def changes_anything(current: DataFrame, new_rows: DataFrame, keys: list[str]) -> bool:
-    """True when some new row is missing from ``current`` or differs from the row with its key."""
+def changed_rows(current: DataFrame, new_rows: DataFrame, keys: list[str]) -> DataFrame:
+    """New rows that are missing from ``current`` or differ from the row with their key."""
     values = [f for f in current.schema if f.name not in keys]
     stored = current.select(*keys, F.struct(*(F.col(f.name) for f in values)).alias("_stored"))
     same = F.col("_stored").isNotNull()
     for field in values:
         same = same & _same(F.col(field.name), F.col("_stored")[field.name], field.dataType)
-    return not new_rows.join(stored, keys, "left").where(~same).isEmpty()
+    return new_rows.join(stored, keys, "left").where(~same).drop("_stored")
+
+
+def changes_anything(current: DataFrame, new_rows: DataFrame, keys: list[str]) -> bool:
+    return not changed_rows(current, new_rows, keys).isEmpty()

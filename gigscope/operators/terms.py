@@ -15,14 +15,16 @@ from gigscope import schemas
 from gigscope.functions.columns import artist_id_from_filename, length_or_zero
 
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 
 def parse_response(text: F.Column) -> F.Column:
     """Parse one line as a term response; returns a struct with ``valid``."""
     parsed = F.from_json(text, schemas.TERM_RESPONSE_DDL, _JSON_OPTIONS)
-    # The response parser is lenient; a valid line is exactly one JSON value.
-    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).cast("array<variant>")
-    valid = F.coalesce(F.size(values) == 1, F.lit(False))
+    # The response parser is lenient; a valid line is exactly one JSON value.  The 0 after it
+    # is only found if the line closes no bracket that it did not open.
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", _STRICT_JSON)
+    valid = F.coalesce(F.size(values) == 2, F.lit(False))
     return F.struct(valid.alias("valid"), parsed["response"].alias("response"))
 
 

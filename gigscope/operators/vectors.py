@@ -9,7 +9,7 @@ booked everywhere down to one row per venue before the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gigscope.functions.columns import term_score
@@ -108,3 +108,19 @@ def venue_features(pages: DataFrame, artist_long: DataFrame) -> DataFrame:
     return joined.select(*VENUE_KEY, "venue_name", "url", "lat", "lon", "metro_name", "n_events",
                          F.coalesce(F.col("feature"), F.create_map().cast("map<int,double>"))
                           .alias("feature"))
+
+
+def genre_shares(venue_long: DataFrame, genres: DataFrame) -> DataFrame:
+    """Per metro and genre: its share of the metro's summed values, of all metros' values, and their quotient.
+
+    Values are summed per (metro, genre) first, so the windows see at most one row for each.
+    A quotient by zero is null.
+    """
+    per_metro = venue_long.groupBy("metro_id", "genre_idx").agg(F.sum("value").alias("value"))
+    in_metro = F.sum("value").over(Window.partitionBy("metro_id"))
+    shares = per_metro.withColumn("share", F.try_divide("value", in_metro))
+    overall = per_metro.groupBy("genre_idx").agg(F.sum("value").alias("value"))
+    # One row per genre: no longer than the dictionary.
+    overall = overall.select("genre_idx", F.try_divide("value", F.sum("value").over(Window.partitionBy())).alias("overall_share"))
+    return shares.join(overall, "genre_idx").join(genres.select("genre_idx", "genre"), "genre_idx").select(
+        "metro_id", "genre_idx", "genre", "share", "overall_share", F.try_divide("share", "overall_share").alias("lift"))

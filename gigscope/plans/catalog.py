@@ -28,6 +28,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         refresh.refresh_recommender, refresh.kmeans_venues, refresh.recommend_venues_after_refresh,
         refresh.upsert_artists, refresh.upsert_venues, refresh.recommend_venues_fitted,
         refresh.venue_cluster_drift, refresh.refresh_from_raw_files, ingest.import_raw_files, recommender.artist_vector_norms,
+        recommender.recommend_similar_venues, recommender.recommend_upcoming_events, recommender.metro_genre_shares,
+        refresh.fit_metro_models, refresh.reduce_feature_dimensions,
         ticks.roll_up_ticks_30min, ticks.tick_bar_text, ticks.quarantine_bad_ticks,
         reports.artist_term_quality, reports.genres_missing_from_dictionary, reports.genre_spelling_variants,
         reports.approx_genre_count, reports.approx_top_genres, reports.approx_distinct_performers_per_metro,

@@ -73,7 +73,7 @@ def land_event_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "land_event_pages")
     pages = tables.event_pages(spark, data_dir)
     summary = sinks.materialize(events.land_summary(pages), f"{run}/landed_index")
-    sinks.land_pages(events.landed_pages(pages), f"{run}/pages", spread=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    sinks.land_pages(events.landed_pages(pages), f"{run}/pages")
     return summary
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigscope.operators import clustering, estimates, recommend, vectors
+from gigscope.operators import clustering, estimates, recommend, similarity, upcoming, vectors
 from gigscope.operators.events import performances_of, usable_occurrences
 from gigscope.plans.model import ModelInputs
 from gigscope.sources import sinks
@@ -188,3 +188,36 @@ def recommend_venues_normalized(spark: SparkSession, data_dir: str) -> DataFrame
 def artist_vector_norms(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long artist and venue vectors are: the gap that crowds artists into few clusters."""
     return estimates.vector_norms(*ModelInputs(spark, data_dir, "artist_vector_norms").serving_tables())
+
+
+def recommend_similar_venues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each request, the five venues of the metro whose taste is closest to the artist's.
+
+    Taste is the genre vector with rare genres weighted up; closeness is the cosine.
+    """
+    m = ModelInputs(spark, data_dir, "recommend_similar_venues")
+    m.serving_tables()
+    weights = similarity.genre_weights(m.artist_features, m.dimension)
+    artists, venues = (similarity.unit_vectors(t, weights) for t in (m.artist_features, m.venue_features))
+    best = sinks.materialize(similarity.similar_venues(m.requests, artists, venues), f"{m.run_dir}/similar")
+    names = m.venue_features.select("metro_id", "venue_id", "venue_name")
+    return m.requests.join(best.join(names, ["metro_id", "venue_id"]), ["artist_id", "metro_id"]).select(
+        "request_id", "artist_id", "metro_id", "rank", "venue_id", "venue_name", "similarity")
+
+
+def recommend_upcoming_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each request, the next five events of the metro that share the artist's cluster.
+
+    The events' vectors and clusters are written as a table of their own.
+    """
+    m = ModelInputs(spark, data_dir, "recommend_upcoming_events")
+    centres = m.fixed_centres
+    events = upcoming.event_vectors(upcoming.current_listings(m.pages), m.artist_vectors_for_venues)
+    events = sinks.materialize(clustering.assign_clusters(events, centres), f"{m.run_dir}/events", partition_by=["metro_id"])
+    return upcoming.upcoming_events(m.requests, m.requested_artist_clusters, events)
+
+
+def metro_genre_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which genres each metro's concerts favour: the genre's share there over its share everywhere."""
+    m = ModelInputs(spark, data_dir, "metro_genre_shares")
+    return vectors.genre_shares(vectors.venue_vectors(m.pages, m.artist_long), m.genres)

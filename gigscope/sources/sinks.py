@@ -9,14 +9,17 @@ takes a higher number.
 
 from __future__ import annotations
 
+import json
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from gigscope.schemas import DICTIONARY_CSV, LANDED_JSON
 from pyspark.sql import types as T
 
 from gigscope import storage
 from gigscope.functions.columns import metro_key
+from gigscope.operators import merge
+from gigscope.schemas import DICTIONARY_CSV, LANDED_JSON
 
 COMMIT_MARKER = "_COMMITTED"
 
@@ -89,20 +92,15 @@ def write_text_lines(lines: DataFrame, path: str, order_by: str) -> None:
     lines.orderBy(order_by).select("line").write.mode("errorifexists").text(path)
 
 
-def land_pages(landed: DataFrame, path: str, spread: int | None = None) -> None:
+def land_pages(landed: DataFrame, path: str) -> None:
     """Write each landed page as one JSON document under crawl_id / metro_key / page.
 
-    ``landed`` has the columns of the event pages.
-
-    A landed page is a single row, so the one task holding it writes its only
-    file; no shuffle is needed for the layout.  ``spread`` deals a small input
-    round-robin over that many tasks, so its folders are written in parallel.
+    ``landed`` has the columns of the event pages, one row per page, so the task
+    holding a page writes its only file and the layout needs no shuffle.
     Dynamic partition overwrite replaces only the page folders this run brings.
     """
     out = landed.select("crawl_id", metro_key("metro_tag").alias("metro_key"), "page",
                         "page_id", "metro_tag", "fetched_at", "resultsPage")
-    if spread:
-        out = out.repartition(spread)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**LANDED_JSON)
            .partitionBy("crawl_id", "metro_key", "page").json(path))
 
@@ -139,3 +137,62 @@ class VersionedTable:
 
     def commit(self, version_path: str) -> None:
         storage.write_marker(self.spark, f"{version_path}/{COMMIT_MARKER}", "ok")
+
+
+class SharedTable(VersionedTable):
+    """Versions of one table that share the partitions which an update leaves alone.
+
+    A version holds only the partitions that it changed, and a manifest that names the
+    version of every partition.  ``part`` is the partition column, a string that is
+    never null; its number of values must suit a manifest of one line each.
+    """
+
+    MAX_LIVE = 16  # versions that a reader has to open; an update takes over what older ones hold
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, part: str):
+        super().__init__(spark, root)
+        self.schema, self.part = schema, part
+
+    def manifest(self) -> dict[str, str]:
+        """Partition value -> folder of the version that holds its rows; empty without a version."""
+        version = self.latest()
+        if version is None:
+            return {}
+        return json.loads(self.spark.read.text(f"{version}/manifest.json", wholetext=True).first()[0])
+
+    def read(self, parts: set[str] | None = None) -> DataFrame:
+        """The newest version, or only its partitions ``parts``."""
+        by_version: dict[str, list[str]] = {}
+        for part, version in self.manifest().items():
+            if parts is None or part in parts:
+                by_version.setdefault(version, []).append(part)
+        frames = [read_parquet(self.spark, f"{self.root}/{version}/data", self.schema).where(F.col(self.part).isin(found))
+                  for version, found in sorted(by_version.items())]
+        return reduce(DataFrame.unionByName, frames) if frames else self.spark.createDataFrame([], self.schema)
+
+    def write(self, rows: DataFrame, parts: set[str]) -> None:
+        """Commit a version in which ``rows`` take the place of the partitions ``parts``."""
+        version = self.next_version()
+        write_parquet(rows, f"{version}/data", partition_by=[self.part])
+        own = version.rsplit("/", 1)[1]
+        manifest = {**self.manifest(), **dict.fromkeys(parts, own)}
+        storage.write_marker(self.spark, f"{version}/manifest.json", json.dumps(manifest))
+        self.commit(version)
+
+    def upsert(self, new_rows: DataFrame, keys: list[str]) -> None:
+        """Merge ``new_rows`` by ``keys``, which include or determine the partition.
+
+        Only partitions with a new or changed row are read in full and written;
+        without any, no version is.
+        """
+        def values(df: DataFrame) -> set[str]:
+            return {row[0] for row in df.select(self.part).distinct().collect()}
+
+        brought, manifest = values(new_rows), self.manifest()
+        changed = values(merge.changed_rows(self.read(brought), new_rows, keys))
+        if not changed:
+            return
+        live = sorted({version for part, version in manifest.items() if part not in changed})
+        changed |= {part for part, version in manifest.items() if version in live[:max(0, len(live) + 1 - self.MAX_LIVE)]}
+        replaced = merge.upsert(self.read(changed), new_rows.where(F.col(self.part).isin(list(changed))), keys)
+        self.write(replaced, changed)

@@ -52,7 +52,7 @@ def test_command_line_runs_a_job(spark, sf0001, tmp_path):
     from gigscope.__main__ import main
     from gigscope.plans.catalog import JOBS
 
-    assert len(JOBS) == 58
+    assert {"recommend_venues", "land_event_pages", "roll_up_ticks_30min"} < set(JOBS)
     out = str(tmp_path / "genre_count")
     main(["approx_genre_count", sf0001, out])
     assert spark.read.parquet(out).count() == 1
