@@ -72,9 +72,9 @@ PRICE_DECIMAL = "decimal(38,18)"
 def tick_fields(line: str | Column = "line") -> dict[str, Column]:
     """Split a ``time;price;volume`` line and validate each field.
 
-    Returns columns ``n_fields``, ``ts_text``, ``price_text``, ``volume_text``,
-    ``reason`` (null for a valid line, else the first failing check) and the
-    parsed ``slot``, ``price`` (decimal) and ``volume`` (int).
+    Returns columns ``reason`` (null for a valid line, else the first failing
+    check), ``time`` as delivered, and the parsed ``slot``, ``price`` (decimal),
+    ``rough_price`` (double) and ``volume`` (int).
     """
     n_fields = F.size(F.split(col(line), ";", -1))
     fields = F.from_csv(col(line), TICK_SCHEMA, TICK_CSV_OPTIONS)
@@ -97,6 +97,7 @@ def tick_fields(line: str | Column = "line") -> dict[str, Column]:
                     F.when(mm < 30, F.lit("00")).otherwise(F.lit("30")), F.lit("00"))
     return {
         "reason": reason,
+        "time": ts_text,
         "slot": slot,
         "rough_price": price_text.try_cast("double"),
         "price": price_text.try_cast(PRICE_DECIMAL),

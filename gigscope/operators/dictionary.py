@@ -11,7 +11,11 @@ from gigscope.operators.terms import first_seen_genres
 
 def build_genre_dictionary(files: DataFrame) -> DataFrame:
     """Number distinct successful term names 0, 1, ... in first-seen order: ``(genre, genre_idx)``."""
-    seen = first_seen_genres(files)
+    return number_genres(first_seen_genres(files))
+
+
+def number_genres(seen: DataFrame) -> DataFrame:
+    """Number genres by where they were first seen: ``(genre, genre_idx)``."""
     order = [F.col("first_seen"), F.col("genre")]
     indexed = with_row_index(seen, order, "idx")
     return indexed.select("genre", F.col("idx").cast("int").alias("genre_idx"))

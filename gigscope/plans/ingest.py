@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gigscope.functions.columns import tick_fields
 from gigscope.operators import dictionary, events, terms
 from gigscope.session import new_run_dir
 from gigscope.sources import files, sinks, tables
@@ -127,3 +128,43 @@ def import_raw_files(spark: SparkSession, data_dir: str, target: str | None = No
     counts = [tables.read_table(spark, target, name).agg(F.lit(name).alias("name"), F.count("*").alias("n_rows"))
               for name in ("term_files", "event_pages", "artist_terms", "genres")]
     return reduce(DataFrame.unionByName, counts)
+
+
+def prepared_records(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Records of prepared files by table name, each with ``reason``: null, or why it can't be loaded.
+
+    ``record`` is the record's text.  ``data_dir`` has the folders ``artist_terms``
+    (JSON lines), ``genres`` (headerless CSV) and ``ticks`` (lines).
+    """
+    def judged(rows: DataFrame, key: str) -> DataFrame:
+        fields = [c for c in rows.columns if c != files.CORRUPT]
+        broken = F.col(files.CORRUPT)
+        reason = F.when(broken.isNotNull(), "unreadable").when(F.col(key).isNull(), f"no {key}")
+        return rows.select(*fields, reason.alias("reason"), F.coalesce(broken, F.to_json(F.struct(*fields))).alias("record"))
+
+    tick = tick_fields("line")
+    lines = files.scan_ticks(spark, f"{data_dir}/ticks").select(
+        "line", tick["time"].alias("time"), tick["rough_price"].alias("price"), tick["volume"].alias("volume"),
+        tick["reason"].alias("reason"), F.col("line").alias("record"))
+    return {"artist_terms": judged(files.scan_artist_terms(spark, f"{data_dir}/artist_terms", keep_corrupt=True), "id"),
+            "genres": judged(files.scan_genre_dictionary(spark, f"{data_dir}/genres", keep_corrupt=True), "genre_idx"), "ticks": lines}
+
+
+def import_prepared_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load folders of flat terms, a dictionary and tick lines into the tables that other jobs read.
+
+    Records that can't be read, terms without id and dictionary entries without
+    index go to the folder ``quarantine`` with the reason.  The tables go to
+    ``target``, or to a new folder.  Returns how many records of each were loaded,
+    how many of these differ, and how many were rejected.
+    """
+    target, counts = target or new_run_dir(spark, "import_prepared_files"), []
+    datasets = {"artist_terms": "terms", "genres": "dictionary", "ticks": "ticks"}
+    for name, records in prepared_records(spark, data_dir).items():
+        loaded = sinks.materialize(records.where("reason IS NULL").drop("reason", "record"), tables.table_path(target, name))
+        aside = sinks.materialize(records.where("reason IS NOT NULL").select("record", "reason"), f"{target}/quarantine/{name}")
+        values = [c for c in loaded.columns if c != "line"]
+        counts.append(loaded.groupBy(*values).agg(F.count("*").alias("n")).agg(
+            F.lit(datasets[name]).alias("dataset"), F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_loaded"),
+            F.count("*").alias("n_distinct"), F.lit(aside.count()).cast("long").alias("n_rejected")))
+    return reduce(DataFrame.unionByName, counts)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gigscope import schemas
 
@@ -23,9 +24,18 @@ def scan_term_responses(spark: SparkSession, folder: str, pattern: str = "artist
                       F.col("value").alias("content"))
 
 
-def scan_artist_terms(spark: SparkSession, folder: str) -> DataFrame:
+# In this column, readers that are asked to keep corrupt records give the text of what does not fit, else null.
+CORRUPT = "_corrupt_record"
+
+
+def _with_corrupt(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema, T.StructField(CORRUPT, T.StringType())])
+
+
+def scan_artist_terms(spark: SparkSession, folder: str, keep_corrupt: bool = False) -> DataFrame:
     """Flat JSON-lines term rows; ``id`` may be written as a string or a number."""
-    return spark.read.schema(schemas.ARTIST_TERMS).json(folder)
+    schema = _with_corrupt(schemas.ARTIST_TERMS) if keep_corrupt else schemas.ARTIST_TERMS
+    return spark.read.schema(schema).option("columnNameOfCorruptRecord", CORRUPT).option("lineSep", "\n").json(folder)
 
 
 def scan_event_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,15 +44,19 @@ def scan_event_pages(spark: SparkSession, folder: str) -> DataFrame:
                  .select(*schemas.EVENT_PAGES.fieldNames()))
 
 
-def scan_genre_dictionary(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless ``genre,genre_idx`` CSV with standard quoting; blanks are kept."""
-    return (spark.read.schema(schemas.GENRES).options(**schemas.DICTIONARY_CSV)
-                 .option("mode", "FAILFAST").csv(path))
+def scan_genre_dictionary(spark: SparkSession, path: str, keep_corrupt: bool = False) -> DataFrame:
+    """Headerless ``genre,genre_idx`` CSV with standard quoting; blanks are kept.
+
+    A record that does not fit ends the job unless corrupt ones are kept.
+    """
+    schema, mode = (_with_corrupt(schemas.GENRES), "PERMISSIVE") if keep_corrupt else (schemas.GENRES, "FAILFAST")
+    return (spark.read.schema(schema).options(**schemas.DICTIONARY_CSV).option("columnNameOfCorruptRecord", CORRUPT)
+                 .option("mode", mode).csv(path))
 
 
 def scan_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Raw tick lines, one row per line; validation happens in the roll-up."""
-    return spark.read.text(folder).select(F.col("value").alias("line"))
+    return spark.read.option("lineSep", "\n").text(folder).select(F.col("value").alias("line"))
 
 
 def union_event_batches(*frames: DataFrame) -> DataFrame:

@@ -14,22 +14,25 @@ from gigscope import schemas
 from gigscope.functions.columns import length_or_zero, metro_key
 from gigscope.operators.events import PAGE_KEY, landed_winners
 from gigscope.sources import files, sinks
-from gigscope.streaming.common import read_stream
+from gigscope.streaming.common import UpdateLog, read_stream
 
 FETCH_SCHEMA = "metro_tag STRING, page INT, page_id BIGINT, fetched_at TIMESTAMP, n_events INT, crawl_id BIGINT"
 
 
-def read_fetches(spark: SparkSession, out_dir: str) -> DataFrame:
+def fetch_log(out_dir: str) -> UpdateLog:
     """Every fetch seen so far, once, without its page."""
-    return spark.read.schema(FETCH_SCHEMA).parquet(f"{out_dir}/fetches").dropDuplicates([*PAGE_KEY, "page_id"])
+    return UpdateLog(f"{out_dir}/fetches", FETCH_SCHEMA, lambda rows: rows.dropDuplicates([*PAGE_KEY, "page_id"]))
+
+
+def read_fetches(spark: SparkSession, out_dir: str) -> DataFrame:
+    log = fetch_log(out_dir)
+    return log.compact(log.read(spark)).drop("batch_id")
 
 
 def page_writer(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        fetches = batch.select(*PAGE_KEY, "page_id", "fetched_at",
-                               length_or_zero("resultsPage.results.event").cast("int").alias("n_events"))
-        fetches.write.mode("append").partitionBy("crawl_id").parquet(f"{out_dir}/fetches")
-        # The index is partitioned by crawl, so only the crawls of this batch are read.
+        fetch_log(out_dir).append(batch.select(*PAGE_KEY, "page_id", "fetched_at",
+                                               length_or_zero("resultsPage.results.event").cast("int").alias("n_events")), batch_id)
         known = read_fetches(batch.sparkSession, out_dir).join(batch.select(*PAGE_KEY).distinct(), PAGE_KEY, "left_semi")
         newest = batch.join(landed_winners(known).select("page_id"), "page_id", "left_semi")
         sinks.land_pages(newest, f"{out_dir}/pages")

@@ -2,8 +2,8 @@
 
 The slot aggregate (exact price sum, count, 64-bit volume) lives in Spark's
 state store without a watermark, so a line updates its slot however late it
-arrives; the state holds one row per slot.  Updated slots are appended per
-micro-batch; the bars are the newest row per slot.  Bad lines go to a
+arrives; the state holds one row per slot.  Updated slots are appended to
+a compacted log; the bars are the newest row per slot.  Bad lines go to a
 quarantine through the exactly-once file sink.
 """
 
@@ -15,9 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gigscope import schemas
 from gigscope.operators.ticks import finish_bars, parse_ticks, slot_partials
-from gigscope.streaming.common import append_tagged, latest_per_key, read_stream
+from gigscope.streaming.common import UpdateLog, newest_rows, read_stream
 
-UPDATES_SCHEMA = "slot STRING, price_sum DECIMAL(38,18), n_exact BIGINT, rough_sum DOUBLE, n BIGINT, total_volume BIGINT, batch_id BIGINT"
+UPDATES_SCHEMA = "slot STRING, price_sum DECIMAL(38,18), n_exact BIGINT, rough_sum DOUBLE, n BIGINT, total_volume BIGINT"
+
+
+def bar_log(out_dir: str) -> UpdateLog:
+    """Updated slots; only the newest row of a slot counts."""
+    return UpdateLog(f"{out_dir}/bar_updates", UPDATES_SCHEMA, lambda rows: newest_rows(rows, ["slot"]))
 
 
 def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_root: str,
@@ -28,7 +33,7 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_root: s
            .writeStream.format("parquet").outputMode("append")
            .option("checkpointLocation", f"{checkpoint_root}/quarantine"))
     bars = (slot_partials(parsed).writeStream.outputMode("update")
-            .foreachBatch(append_tagged(f"{out_dir}/bar_updates"))
+            .foreachBatch(bar_log(out_dir).append)
             .option("checkpointLocation", f"{checkpoint_root}/bars"))
     if available_now:
         bad, bars = bad.trigger(availableNow=True), bars.trigger(availableNow=True)
@@ -36,8 +41,7 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_root: s
 
 
 def read_bars(spark: SparkSession, out_dir: str) -> DataFrame:
-    updates = spark.read.schema(UPDATES_SCHEMA).parquet(f"{out_dir}/bar_updates")
-    return finish_bars(latest_per_key(updates, ["slot"]))
+    return finish_bars(newest_rows(bar_log(out_dir).read(spark), ["slot"]))
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:

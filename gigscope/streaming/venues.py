@@ -17,10 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 from gigscope import schemas
 from gigscope.operators.events import PAGE_KEY, performances_of
 from gigscope.operators.vectors import venue_vectors_from
-from gigscope.streaming.common import read_stream
+from gigscope.streaming.common import UpdateLog, read_stream
 
 FETCH_SCHEMA = "crawl_id BIGINT, metro_tag STRING, page INT, page_id BIGINT, fetched_at TIMESTAMP"
 CONTRIB_SCHEMA = "page_id BIGINT, metro_id STRING, venue_id STRING, genre_idx INT, value DOUBLE"
+CONTRIB_KEY = ["page_id", "metro_id", "venue_id", "genre_idx"]
 
 
 def _occurrences(pages: DataFrame) -> DataFrame:
@@ -33,12 +34,33 @@ def _occurrences(pages: DataFrame) -> DataFrame:
     ).where(F.col("metro_id").isNotNull() & F.col("venue_id").isNotNull())
 
 
+def fetch_log(out_dir: str) -> UpdateLog:
+    """Fetches seen for each page key; only the landed one counts."""
+    return UpdateLog(f"{out_dir}/fetches", FETCH_SCHEMA, lambda rows: rows.join(_landed(rows), "page_id", "left_semi"))
+
+
+def contribution_log(out_dir: str) -> UpdateLog:
+    """What each fetch adds to the venue vectors; superseded fetches no longer count.
+
+    The fetches of a batch are logged before its contributions, so every page here is known there.
+    """
+    def current(rows: DataFrame) -> DataFrame:
+        return rows.join(_landed(fetch_log(out_dir).read(rows.sparkSession)), "page_id", "left_semi").dropDuplicates(CONTRIB_KEY)
+
+    return UpdateLog(f"{out_dir}/contributions", CONTRIB_SCHEMA, current)
+
+
+def _landed(fetches: DataFrame) -> DataFrame:
+    return (fetches.groupBy(*PAGE_KEY).agg(F.max(F.struct("fetched_at", "page_id")).alias("w"))
+                   .select(F.col("w.page_id").alias("page_id")))
+
+
 def contribution_writer(out_dir: str, artist_long: DataFrame):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*PAGE_KEY, "page_id", "fetched_at").write.mode("append").parquet(f"{out_dir}/fetches")
+        fetch_log(out_dir).append(batch.select(*PAGE_KEY, "page_id", "fetched_at"), batch_id)
         perf = performances_of(_occurrences(batch))
         contrib = venue_vectors_from(perf, artist_long, ["page_id", "metro_id", "venue_id"])
-        contrib.write.mode("append").parquet(f"{out_dir}/contributions")
+        contribution_log(out_dir).append(contrib, batch_id)
     return write
 
 
@@ -54,10 +76,5 @@ def start(spark: SparkSession, source_dir: str, artist_long: DataFrame, out_dir:
 
 
 def read_vectors(spark: SparkSession, out_dir: str) -> DataFrame:
-    fetches = spark.read.schema(FETCH_SCHEMA).parquet(f"{out_dir}/fetches")
-    landed = (fetches.groupBy(*PAGE_KEY).agg(F.max(F.struct("fetched_at", "page_id")).alias("w"))
-                     .select(F.col("w.page_id").alias("page_id")))
-    contrib = spark.read.schema(CONTRIB_SCHEMA).parquet(f"{out_dir}/contributions")
-    contrib = contrib.dropDuplicates(["page_id", "metro_id", "venue_id", "genre_idx"])
-    return (contrib.join(landed, "page_id", "left_semi")
-                   .groupBy("metro_id", "venue_id", "genre_idx").agg(F.sum("value").alias("value")))
+    log = contribution_log(out_dir)
+    return log.compact(log.read(spark)).groupBy("metro_id", "venue_id", "genre_idx").agg(F.sum("value").alias("value"))

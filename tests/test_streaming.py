@@ -2,13 +2,14 @@
 
 from pyspark.sql import functions as F
 
-from gigscope.operators import recommend, terms, ticks, vectors
+from gigscope.operators import dictionary, recommend, terms, ticks, vectors
+from gigscope.streaming import dictionary as dictionary_stream
 from gigscope.streaming import pages as page_stream
 from gigscope.streaming import requests as request_stream
 from gigscope.streaming import terms as term_stream
 from gigscope.streaming import ticks as tick_stream
 from gigscope.streaming import venues as venue_stream
-from gigscope.streaming.common import run_to_end
+from gigscope.streaming.common import UpdateLog, newest_rows, run_to_end
 from tests import fixtures
 from tests.compare import spark_rows
 
@@ -91,3 +92,32 @@ def test_request_stream_answers_each_request_once(spark, tmp_path):
     got = sorted(spark_rows(request_stream.read_answers(spark, sink)))
     want = sorted(spark_rows(recommend.recommend_venues(reqs, artists, venues)))
     assert got == want and len(got) == 8
+
+
+def test_dictionary_stream_equals_a_full_build_in_any_order(spark, tmp_path):
+    files = fixtures.term_files(spark)
+    wanted = sorted(spark_rows(dictionary.build_genre_dictionary(files)))
+    for run, steps in {"up": ["artist_1.txt", "artist_2.txt"], "down": ["artist_2.txt", "artist_1.txt"]}.items():
+        src, out, ckpt = (str(tmp_path / run / p) for p in ("src", "out", "ckpt"))
+        rest = ~F.col("file_name").isin(steps)
+        for part in [F.col("file_name") == steps[0], F.col("file_name") == steps[1], rest]:
+            _arrive(files.where(part), src)
+            run_to_end(dictionary_stream.start(spark, src, out, ckpt))
+        assert sorted(spark_rows(dictionary_stream.read_dictionary(spark, out))) == wanted
+        # A batch that is written twice changes nothing.
+        dictionary_stream.state_writer(out)(files.where(rest), 2)
+        assert sorted(spark_rows(dictionary_stream.read_dictionary(spark, out))) == wanted
+
+
+def test_logs_are_read_from_their_newest_epoch(spark, tmp_path):
+    log = UpdateLog(str(tmp_path / "log"), "k INT, v STRING", lambda rows: newest_rows(rows, ["k"]), every=3)
+    assert log.read(spark).count() == 0
+    expected = {}
+    for batch in range(8):
+        rows = {batch % 4: f"v{batch}", 9: f"w{batch}"}
+        expected |= rows
+        for _ in range(2 if batch in (2, 3) else 1):  # replayed after a stop, also just after a compaction
+            log.append(spark.createDataFrame(list(rows.items()), "k INT, v STRING"), batch)
+        assert {r.k: r.v for r in log.compact(log.read(spark)).collect()} == expected
+        assert len(log.read(spark).inputFiles()) <= 4 * 8
+    assert log.read(spark).count() < 16
