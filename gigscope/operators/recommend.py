@@ -16,9 +16,9 @@ from gigscope.functions.columns import json_doc
 TOP_N = 5
 
 
-def top_venues_per_cluster(venue_clusters: DataFrame, n: int = TOP_N) -> DataFrame:
-    """Per (metro_id, cluster), the first ``n`` venues by venue id text, with ``rank`` 1..n."""
-    w = Window.partitionBy("metro_id", "cluster").orderBy("venue_id")
+def top_venues_per_cluster(venue_clusters: DataFrame, n: int = TOP_N, keys: tuple[str, ...] = ("metro_id", "cluster")) -> DataFrame:
+    """Per metro and cluster, the first ``n`` venues by venue id text, with ``rank`` 1..n."""
+    w = Window.partitionBy(*keys).orderBy("venue_id")
     return (venue_clusters.withColumn("rank", F.row_number().over(w))
                           .where(F.col("rank") <= n))
 

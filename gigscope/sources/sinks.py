@@ -125,15 +125,23 @@ class VersionedTable:
     def path(self, number: int) -> str:
         return f"{self.root}/v={number:06d}"
 
+    def committed(self) -> list[str]:
+        """Folders of all committed versions, oldest first."""
+        return [self.path(number) for number in self._numbers()[1]]
+
     def latest(self) -> str | None:
         """Folder of the newest committed version, or None when there is none."""
         _, committed = self._numbers()
         return self.path(committed[-1]) if committed else None
 
-    def next_version(self) -> str:
-        """A fresh folder numbered above every existing one, committed or not."""
+    def next_versions(self, n: int) -> list[str]:
+        """``n`` fresh folders numbered above every existing one, committed or not."""
         all_nums, _ = self._numbers()
-        return self.path((all_nums[-1] if all_nums else 0) + 1)
+        first = (all_nums[-1] if all_nums else 0) + 1
+        return [self.path(number) for number in range(first, first + n)]
+
+    def next_version(self) -> str:
+        return self.next_versions(1)[0]
 
     def commit(self, version_path: str) -> None:
         storage.write_marker(self.spark, f"{version_path}/{COMMIT_MARKER}", "ok")
