@@ -141,7 +141,10 @@ def apply_rules(docs: DataFrame, labels: DataFrame, limit: int = LABELLED_ROWS)
     docs = docs.drop(*added)
     known = labels.where("quality is not null").groupBy("doc_id").agg((F.min("quality") == 0).alias("bad")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    sample = with_statistics(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"))
+    # Written first: otherwise the filter on the statistics moves below the join and computes them for all documents.
+    path = new_run_dir(docs.sparkSession, "quality-rules")
+    docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").write.parquet(path)
+    sample = with_statistics(docs.sparkSession.read.parquet(path))
     rules = learn_rules(sample.where(~F.col("base_failed")))
     judged = with_statistics(docs)
     return judged.withColumn("kept", ~F.col("base_failed") & verdict(rules, F.col("features"))).drop("features")
