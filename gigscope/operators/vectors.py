@@ -110,6 +110,20 @@ def venue_features(pages: DataFrame, artist_long: DataFrame) -> DataFrame:
                           .alias("feature"))
 
 
+def summed_features(likes: DataFrame, features: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, the sum of the features of its distinct known artists, and ``n_artists``, their number.
+
+    ``likes`` has ``key`` and ``artist_id``.
+    """
+    # The entry -1 stands for the artist itself, so that artists without genres count too.
+    entries = F.map_concat(F.create_map(F.lit(-1), F.lit(1.0)), "feature")
+    sums = likes.select(key, "artist_id").distinct().join(features, "artist_id") \
+        .select(key, F.explode(entries).alias("genre", "value")).groupBy(key, "genre").agg(F.sum("value").alias("value"))
+    return sums.groupBy(key).agg(
+        F.max(F.when(F.col("genre") == -1, F.col("value"))).cast("int").alias("n_artists"),
+        pack_entries(F.when(F.col("genre") >= 0, F.col("genre")), "value").alias("feature"))
+
+
 def genre_shares(venue_long: DataFrame, genres: DataFrame) -> DataFrame:
     """Per metro and genre: its share of the metro's summed values, of all metros' values, and their quotient.
 

@@ -221,3 +221,18 @@ def metro_genre_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which genres each metro's concerts favour: the genre's share there over its share everywhere."""
     m = ModelInputs(spark, data_dir, "metro_genre_shares")
     return vectors.genre_shares(vectors.venue_vectors(m.pages, m.artist_long), m.genres)
+
+
+def recommend_for_fans(spark: SparkSession, data_dir: str, likes: DataFrame, fans: DataFrame) -> DataFrame:
+    """Up to five venues of each fan's metro in the cluster of all artists that the fan likes together.
+
+    ``likes`` has ``fan_id`` and ``artist_id``, ``fans`` one row per ``fan_id`` with its
+    ``metro_id``.  Unknown artists add nothing; fans without a known one get no rows.
+    """
+    m = ModelInputs(spark, data_dir, "recommend_for_fans")
+    m.serving_tables()
+    tastes = vectors.summed_features(likes, m.artist_features, "fan_id")
+    placed = clustering.assign_clusters(tastes, m.fixed_centres).select("fan_id", "n_artists", "cluster")
+    top = recommend.top_venues_per_cluster(m.venue_clusters.select("metro_id", "venue_id", "venue_name", "cluster"))
+    return fans.join(placed, "fan_id").join(top, ["metro_id", "cluster"]).select(
+        "fan_id", "metro_id", "n_artists", "rank", "venue_id", "venue_name")

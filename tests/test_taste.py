@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gigscope.operators import metro_models, reduction, similarity, upcoming
+from gigscope.operators import metro_models, reduction, similarity, upcoming, vectors
 from gigscope.plans import recommender, refresh
 from gigscope.plans.model import ModelInputs
 from gigscope.sources import sinks
@@ -231,3 +231,20 @@ def test_landing_shuffles_the_pages_once(spark):
     plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(landed._jdf.queryExecution(), "simple")
     assert plan.count("Exchange") == 1 and "Join" not in plan
     assert landed.where(F.col("resultsPage").isNotNull()).count() == 3
+
+
+def test_fans_of_one_artist_get_its_venues(spark, sf001):
+    requests = ModelInputs(spark, sf001, "test_fans").requests
+    fans = requests.select(F.col("request_id").alias("fan_id"), "metro_id")
+    likes = requests.select(F.col("request_id").alias("fan_id"), "artist_id")
+    found = {(r.fan_id, r["rank"]): (r.n_artists, r.venue_id) for r in recommender.recommend_for_fans(
+        spark, sf001, likes.unionByName(likes), fans).collect()}
+    wanted = {(r.request_id, r["rank"]): (1, r.venue_id) for r in recommender.recommend_venues(spark, sf001).collect()}
+    assert found == wanted and found
+
+
+def test_liked_artists_add_up(spark):
+    features = spark.createDataFrame([("a", {0: 1.0, 2: 0.5}), ("b", {2: 0.25}), ("c", {})], "artist_id STRING, feature MAP<INT,DOUBLE>")
+    likes = spark.createDataFrame([(1, "a"), (1, "b"), (1, "a"), (1, "x"), (2, "c"), (3, "x"), (4, None)], "fan_id BIGINT, artist_id STRING")
+    found = {r.fan_id: (r.n_artists, dict(r.feature)) for r in vectors.summed_features(likes, features, "fan_id").collect()}
+    assert found == {1: (2, {0: 1.0, 2: 0.75}), 2: (1, {})}
