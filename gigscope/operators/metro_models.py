@@ -8,14 +8,12 @@ start, and a metro with a third of all venues is spread over tasks like any othe
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gigscope.functions.vectors import dense_vector, distances_to, nearest_centre, pack_entries, squared_norm
+from gigscope.functions.vectors import dense_vector, distances_to, nearest_centre, pack_entries
 
 START_POINTS = 2000
 SETTLED = 1e-6

@@ -27,7 +27,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         recommender.performance_artist_coverage,
         refresh.refresh_recommender, refresh.kmeans_venues, refresh.recommend_venues_after_refresh,
         refresh.upsert_artists, refresh.upsert_venues, refresh.recommend_venues_fitted,
-        refresh.venue_cluster_drift, refresh.refresh_from_raw_files, ingest.import_raw_files, ingest.import_prepared_files, recommender.artist_vector_norms, history.recommend_venues_as_of,
+        refresh.venue_cluster_drift, refresh.refresh_from_raw_files,
+        ingest.import_raw_files, ingest.import_prepared_files,
+        recommender.artist_vector_norms, history.recommend_venues_as_of,
         recommender.recommend_similar_venues, recommender.recommend_upcoming_events, recommender.metro_genre_shares,
         refresh.fit_metro_models, refresh.reduce_feature_dimensions,
         ticks.roll_up_ticks_30min, ticks.tick_bar_text, ticks.quarantine_bad_ticks,
