@@ -173,73 +173,78 @@ def repeated_spans(docs: DataFrame, span: int = SPAN, gram: int = GRAM, shard_by
         cut, "_row long, start int, windows int, anchor long, content long").write.parquet(path + "/slices")
     slices = spark.read.parquet(path + "/slices")
 
+    # Most anchors occur once, so everything after this join is far smaller.
+    repeated = slices.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    slices.join(repeated, "anchor", "left_semi").write.parquet(path + "/repeated")
+    slices = spark.read.parquet(path + "/repeated")
+
     distinct = slices.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("_row", "start", "windows")).alias("at"))
-    anchors = distinct.groupBy("anchor").agg(
-        F.count("*").alias("contents"), F.sum(F.col("at.windows") + span).alias("bytes"),
-        F.max("copies").alias("most"))
-    shared = distinct.join(anchors.where("contents > 1 or most > 1"), "anchor")
-    shared.write.parquet(path + "/shared")
-    shared = spark.read.parquet(path + "/shared")
-    whole = shared.where("copies > 1").select(
-        "content", F.array(F.struct(F.lit(0).alias("first"), F.col("at.windows").alias("last"))).alias("ranges"))
-
-    compared = shared.where("contents > 1")
+    anchors = distinct.groupBy("anchor").agg(F.count("*").alias("contents"), F.sum(F.col("at.windows") + span).alias("bytes"))
+    distinct.join(anchors, "anchor").write.parquet(path + "/distinct")
+    distinct = spark.read.parquet(path + "/distinct")
+    whole = distinct.where("copies > 1").select(
+        "anchor", "content", F.array(F.struct(F.lit(0).alias("first"), F.col("at.windows").alias("last"))).alias("ranges"))
+
+    compared = distinct.where("contents > 1")
     total = compared.agg(F.sum(F.col("at.windows") + span)).first()[0] or 0
     shards = 1 + 2 * total // shard_bytes
     split = F.ceil(F.col("bytes") / shard_bytes)
     wanted = compared.groupBy(F.col("at._row").alias("_row")).agg(F.collect_list(F.struct(
-        F.col("at.start").alias("start"), F.col("at.windows").alias("windows"), "content",
-        (split > 1).alias("dealt"),
+        F.col("at.start").alias("start"), F.col("at.windows").alias("windows"), "anchor", "content",
+        split.alias("dealt"),
         F.pmod(F.xxhash64("anchor", F.pmod("content", split)), F.lit(shards)).alias("shard"))).alias("slices"))
-    found = wanted.join(docs.select("_row", "text"), "_row").select(F.explode("slices").alias("s"), F.encode("text", "utf-8").alias("text")) \
-        .select("s.content", "s.windows", "s.dealt", "s.shard",
-                F.substring("text", F.col("s.start") + 1, F.col("s.windows") + (span - 1)).alias("bytes")) \
-        .dropDuplicates(["shard", "content"])
+    # Rows repeated in full give their text once.
+    texts = docs.select("_row", "text").dropDuplicates(["_row"])
+    found = wanted.join(texts, "_row").select(F.explode("slices").alias("s"), F.encode("text", "utf-8").alias("text")) \
+        .select("s.anchor", "s.content", "s.windows", "s.dealt", "s.shard",
+                F.substring("text", F.col("s.start") + 1, F.col("s.windows") + (span - 1)).alias("bytes"))
 
     def sort_shard(table: pa.Table) -> pa.Table:
-        content, windows = table.column("content").to_pylist(), table.column("windows").to_numpy()
-        dealt = table.column("dealt").to_numpy()
+        windows, dealt = table.column("windows").to_numpy(), table.column("dealt").to_numpy() > 1
         parts = table.column("bytes").to_pylist()
         data = np.frombuffer(b"".join(p + SEPARATOR for p in parts), np.uint8)
         begin = np.concatenate([[0], np.cumsum([len(p) + 1 for p in parts])])
         repeated = repeated_starts(data, span)
-        rows = {"content": [], "ranges": [], "hashes": []}
+        found, ranges, hashes = [], [], []
         rolling = RollingHash(BYTE_VALUES[data]) if dealt.any() else None
-        for k, name in enumerate(content):
+        for k in range(len(parts)):
             first, last = _runs(repeated[begin[k]:begin[k] + windows[k]])
             at = np.arange(begin[k], begin[k] + windows[k]) if dealt[k] else np.zeros(0, np.int64)
             if len(first) or len(at):
-                rows["content"].append(name)
-                rows["ranges"].append([{"first": a, "last": b} for a, b in zip(first.tolist(), last.tolist())])
-                rows["hashes"].append(rolling.of(at, at + span).view(np.int64) if len(at) else None)
-        return pa.table(rows, schema=pa.schema([
-            ("content", pa.int64()), ("ranges", pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))),
-            ("hashes", pa.list_(pa.int64()))]))
-
-    schema = "content long, ranges array<struct<first:int,last:int>>, hashes array<long>"
+                found.append(k)
+                ranges.append([{"first": a, "last": b} for a, b in zip(first.tolist(), last.tolist())])
+                hashes.append(rolling.of(at, at + span).view(np.int64) if len(at) else None)
+        return table.select(["anchor", "content", "dealt"]).take(pa.array(found, pa.int64())) \
+            .append_column("ranges", pa.array(ranges, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))) \
+            .append_column("hashes", pa.array(hashes, pa.list_(pa.int64())))
+
+    schema = "anchor long, content long, dealt long, ranges array<struct<first:int,last:int>>, hashes array<long>"
     found.groupBy("shard").applyInArrow(sort_shard, schema).write.parquet(path + "/sorted")
     by_shard = spark.read.parquet(path + "/sorted")
-    within = by_shard.where(F.size("ranges") > 0).select("content", "ranges")
+    within = by_shard.where(F.size("ranges") > 0).select("anchor", "content", "ranges")
     ranges = whole.unionByName(within).unionByName(_merge_shards(by_shard))
-    spans = slices.join(ranges, "content").select("_row", F.transform("ranges", lambda r: F.struct(
+    spans = slices.join(ranges, ["anchor", "content"]).select("_row", F.transform("ranges", lambda r: F.struct(
         (F.col("start") + r["first"]).alias("start"), (F.col("start") + r["last"] + (span - 1)).alias("end"))).alias("spans"))
     return spans.groupBy("_row").agg(F.flatten(F.collect_set("spans")).alias("spans"))
 
 
 def _merge_shards(by_shard: DataFrame) -> DataFrame:
-    """Windows of dealt anchors that occur in several slices, by binary search in sorted segments of hashes."""
-    windows = by_shard.select("content", F.posexplode("hashes").alias("first", "hash")) \
-        .withColumn("segment", F.shiftright("hash", 52))
+    """Windows of dealt anchors that occur in several slices, by binary search in sorted segments of hashes.
+
+    Only windows of one anchor are compared, in about as many segments as it has shards.
+    """
+    windows = by_shard.select("anchor", "content", "dealt", F.posexplode("hashes").alias("first", "hash")) \
+        .withColumn("segment", F.pmod("hash", "dealt"))
 
     def search(table: pa.Table) -> pa.Table:
         hashes = table.column("hash").to_numpy()
         merged = np.sort(hashes)
         many = np.searchsorted(merged, hashes, "right") - np.searchsorted(merged, hashes, "left") > 1
-        return table.select(["content", "first"]).filter(pa.array(many))
+        return table.select(["anchor", "content", "first"]).filter(pa.array(many))
 
-    hits = windows.groupBy("segment").applyInArrow(search, "content long, first int")
-    return hits.groupBy("content").agg(F.collect_list(
+    hits = windows.groupBy("anchor", "segment").applyInArrow(search, "anchor long, content long, first int")
+    return hits.groupBy("anchor", "content").agg(F.collect_list(
         F.struct("first", (F.col("first") + 1).alias("last"))).alias("ranges"))
 
 
