@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _powers: dict[str, np.ndarray] = {}
 
@@ -38,7 +38,7 @@ LOWER_BYTE_VALUES[65:91] = BYTE_VALUES[97:123]
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the multiplier and of its inverse, modulo 2**64."""
     if "up" not in _powers or len(_powers["up"]) < n:
-        size = 1 << n.bit_length()
+        size = n + n // 4
         for name, base in (("up", _MULTIPLIER), ("down", pow(_MULTIPLIER, -1, 1 << 64))):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1

@@ -26,8 +26,8 @@ from gigscope.session import new_run_dir
 
 SPAN = 400
 GRAM = 64
-SHARD_BYTES = 1 << 20
-CHUNK = 1 << 20
+SHARD_BYTES = 1 << 19
+CHUNK = 1 << 19
 SEPARATOR = b"\xff"  # never part of UTF-8
 
 
