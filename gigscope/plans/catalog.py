@@ -31,6 +31,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         ingest.import_raw_files, ingest.import_prepared_files,
         recommender.artist_vector_norms, history.recommend_venues_as_of,
         recommender.recommend_similar_venues, recommender.recommend_upcoming_events, recommender.metro_genre_shares,
+        recommender.similar_artists, recommender.backtest_recommendations,
         refresh.fit_metro_models, refresh.reduce_feature_dimensions,
         ticks.roll_up_ticks_30min, ticks.tick_bar_text, ticks.quarantine_bad_ticks,
         reports.artist_term_quality, reports.genres_missing_from_dictionary, reports.genre_spelling_variants,

@@ -7,13 +7,17 @@ change from run to run (see ``plans.refresh`` for the fitted model).
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigscope.operators import clustering, estimates, recommend, similarity, upcoming, vectors
+from gigscope.operators import backtest, clustering, estimates, recommend, similarity, upcoming, vectors
 from gigscope.operators.events import performances_of, usable_occurrences
 from gigscope.plans.model import ModelInputs
-from gigscope.sources import sinks
+from gigscope.sources import sinks, tables
+
+BACKTEST_FROM = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
 
 def artist_genre_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,15 +200,45 @@ def recommend_similar_venues(spark: SparkSession, data_dir: str) -> DataFrame:
     Taste is the genre vector with rare genres weighted up; closeness is the cosine.
     """
     m = ModelInputs(spark, data_dir, "recommend_similar_venues")
-    m.serving_tables()
-    weights = similarity.genre_weights(m.artist_features, m.dimension)
-    artists, venues = (similarity.unit_vectors(t, weights) for t in (m.artist_features, m.venue_features))
-    best = sinks.materialize(similarity.similar_venues(m.requests, artists, venues), f"{m.run_dir}/similar")
+    best = sinks.materialize(_similar_venues(m, m.requests), f"{m.run_dir}/similar")
     names = m.venue_features.select("metro_id", "venue_id", "venue_name")
     return m.requests.join(best.join(names, ["metro_id", "venue_id"]), ["artist_id", "metro_id"]).select(
         "request_id", "artist_id", "metro_id", "rank", "venue_id", "venue_name", "similarity")
 
 
+def _similar_venues(m: ModelInputs, pairs: DataFrame) -> DataFrame:
+    """For each (artist, metro) of ``pairs``, the venues of the metro with the most similar taste."""
+    m.serving_tables()
+    weights = similarity.genre_weights(m.artist_features, m.dimension)
+    artists, venues = (similarity.unit_vectors(t, weights) for t in (m.artist_features, m.venue_features))
+    return similarity.similar_venues(pairs, artists, venues)
+
+
+def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each artist, the five others that sound most alike: closest genre vectors, rare genres weighted up."""
+    m = ModelInputs(spark, data_dir, "similar_artists")
+    taste = similarity.unit_vectors(m.artist_features, similarity.genre_weights(m.artist_features, m.dimension))
+    return similarity.similar_artists(sinks.materialize(taste, f"{m.run_dir}/taste")).select(
+        "artist_id", "rank", "similar_id", "similarity")
+
+
+def backtest_recommendations(spark: SparkSession, data_dir: str, since: datetime = BACKTEST_FROM) -> DataFrame:
+    """How often the venues named for an artist then book the artist, by cluster and by similarity.
+
+    Venues are named from the pages fetched before ``since`` and compared with the
+    bookings that only later pages list.
+    """
+    pages = tables.event_pages(spark, data_dir)
+    later = F.coalesce(F.col("fetched_at") >= F.lit(since), F.lit(True))
+    m = ModelInputs(spark, data_dir, "backtest_recommendations", pages=pages.where(~later))
+    booked = backtest.new_bookings(m.pages, pages.where(later)).join(m.artist_features, "artist_id", "left_semi")
+    booked = sinks.materialize(booked, f"{m.run_dir}/bookings")
+    cases = booked.select("artist_id", "metro_id").distinct()
+    artists = clustering.assign_clusters(m.artist_features.join(cases, "artist_id", "left_semi"), m.fixed_centres)
+    by_cluster = recommend.recommend_venues(cases.withColumn("request_id", F.lit(None)), artists, m.venue_clusters)
+    return backtest.hit_rates(booked, {"cluster": by_cluster, "cosine": _similar_venues(m, cases)})
+
+
 def recommend_upcoming_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the next five events of the metro that share the artist's cluster.
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gigscope.operators import metro_models, reduction, similarity, upcoming, vectors
+from gigscope.operators import backtest, metro_models, reduction, similarity, upcoming, vectors
 from gigscope.plans import recommender, refresh
 from gigscope.plans.model import ModelInputs
 from gigscope.sources import sinks
@@ -248,3 +248,80 @@ def test_liked_artists_add_up(spark):
     likes = spark.createDataFrame([(1, "a"), (1, "b"), (1, "a"), (1, "x"), (2, "c"), (3, "x"), (4, None)], "fan_id BIGINT, artist_id STRING")
     found = {r.fan_id: (r.n_artists, dict(r.feature)) for r in vectors.summed_features(likes, features, "fan_id").collect()}
     assert found == {1: (2, {0: 1.0, 2: 0.75}), 2: (1, {})}
+
+
+def test_similar_artists_equal_brute_force(spark, folder):
+    m = ModelInputs(spark, folder, "test_similar_artists")
+    taste = similarity.unit_vectors(m.artist_features, similarity.genre_weights(m.artist_features, m.dimension))
+    rows = taste.collect()
+    place = {r.artist_id: i for i, r in enumerate(rows)}
+    unit = dense([r.feature for r in rows], m.dimension)
+    scores = np.round(unit @ unit.T, 9)
+    np.fill_diagonal(scores, -1)
+    found = defaultdict(list)
+    for r in similarity.similar_artists(taste, tile=500).orderBy("artist_id", "rank").collect():
+        found[r.artist_id].append((r["rank"], r.similar_id, r.similarity))
+    for artist, i in place.items():
+        best = [s for s in np.sort(scores[i])[:-6:-1] if s > 0]
+        got = found.pop(artist, [])
+        assert [rank for rank, _, _ in got] == list(range(1, len(best) + 1))
+        assert np.allclose([s for _, _, s in got], best, rtol=0, atol=2e-9)
+        assert np.allclose([scores[i, place[other]] for _, other, _ in got], best, rtol=0, atol=2e-9)
+        assert len({other for _, other, _ in got}) == len(got)
+    assert not found
+
+
+def test_similar_artists_with_copies_and_loners(spark):
+    copies = [(f"c{k}", {0: 0.6, 1: 0.8}) for k in range(9)]
+    others = [("far", {0: 1.0}), ("loner", {7: 1.0})]
+    artists = spark.createDataFrame(copies + others, "artist_id STRING, feature MAP<INT,DOUBLE>")
+    for tile in (1, 3, 100):
+        found = defaultdict(list)
+        for r in similarity.similar_artists(artists, 3, tile).orderBy("artist_id", "rank").collect():
+            found[r.artist_id].append((r.similar_id, round(r.similarity, 6)))
+        assert found["far"] == [("c0", 0.6), ("c1", 0.6), ("c2", 0.6)]
+        assert found["c0"] == [("c1", 1.0), ("c2", 1.0), ("c3", 1.0)] and "loner" not in found and len(found) == 10
+    assert similarity.similar_artists(artists.limit(0)).count() == 0
+
+
+def test_backtest_counts_bookings_that_only_later_pages_list(spark, folder):
+    pages = {}
+    for p in ModelInputs(spark, folder, "test_backtest").pages.collect():
+        later = p.fetched_at.astimezone(timezone.utc) >= recommender.BACKTEST_FROM
+        key, order = (later, p.crawl_id, p.metro_tag, p.page), (p.fetched_at, p.page_id)
+        if key not in pages or order > pages[key][0]:
+            pages[key] = order, p
+    events = [(key[0], e) for key, (_, p) in pages.items() for e in p.resultsPage.results.event or []]
+    known = {e.id for later, e in events if not later}
+    before = model_before(spark, folder)
+    artists = {r.artist_id for r in before.artist_features.collect()}
+    booked = defaultdict(set)
+    for later, e in events:
+        if later and e.id is not None and e.id not in known and e.venue and e.venue.id is not None and e.venue.metroArea and e.venue.metroArea.id is not None:
+            for p in e.performance or []:
+                if p.artist and str(p.artist.id) in artists:
+                    booked[str(p.artist.id), str(e.venue.metroArea.id)].add(str(e.venue.id))
+    listed, clusters = defaultdict(list), {r.artist_id: r.cluster for r in before.artist_clusters.collect()}
+    for v in before.venue_clusters.collect():
+        listed[v.metro_id, v.cluster].append(v.venue_id)
+    named = {case: sorted(listed[case[1], clusters[case[0]]])[:5] for case in booked}
+    result = {r.method: r for r in recommender.backtest_recommendations(spark, folder).collect()}
+    assert result.keys() == {"cluster", "cosine"}
+    hits = sum(bool(booked[case] & set(venues)) for case, venues in named.items())
+    assert result["cluster"][1:] == (len(booked), sum(map(bool, named.values())), hits, hits / len(booked))
+    assert result["cosine"].n_cases == len(booked) >= result["cosine"].n_answered >= result["cosine"].n_hits > 0
+
+
+def model_before(spark, folder):
+    """The model's inputs with only the pages that the backtest may learn from."""
+    pages = ModelInputs(spark, folder, "pages").pages
+    return ModelInputs(spark, folder, "test_backtest", pages=pages.where(F.col("fetched_at") < F.lit(recommender.BACKTEST_FROM)))
+
+
+def test_hit_rates_without_cases_or_answers(spark):
+    columns = "artist_id STRING, metro_id STRING, venue_id STRING"
+    booked = spark.createDataFrame([("a", "m", "1"), ("a", "m", "2"), ("b", "m", "1")], columns)
+    named = {"x": spark.createDataFrame([("a", "m", "2"), ("a", "m", "1"), ("b", "m", "3")], columns), "y": booked.limit(0)}
+    rates = {tuple(r) for r in backtest.hit_rates(booked, named).collect()}
+    assert rates == {("x", 2, 2, 1, 0.5), ("y", 2, 0, 0, 0.0)}
+    assert {tuple(r) for r in backtest.hit_rates(booked.limit(0), {"y": booked.limit(0)}).collect()} == {("y", 0, 0, 0, None)}
