@@ -128,8 +128,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     columns = pieces.columns
     names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     path = new_run_dir(spark, "packing")
-    pieces.mapInArrow(number, f"{names}, _task long, _number long").write.parquet(path)
-    stored = spark.read.parquet(path)
+    # Pieces are written before they are numbered, so that no task needs a Python worker for each of both steps.
+    pieces.write.parquet(f"{path}/pieces")
+    spark.read.parquet(f"{path}/pieces").mapInArrow(number, f"{names}, _task long, _number long").write.parquet(f"{path}/numbered")
+    stored = spark.read.parquet(f"{path}/numbered")
 
     by_task = stored.where(F.col("length").between(1, capacity)).groupBy("length", "_task").count()
     histogram = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("count").alias("n")).collect()}
