@@ -2,6 +2,8 @@
 
     spark-submit gigscope/__main__.py recommend_venues /data/music /out/recs
 
+After the word ``stream`` it runs a stream instead (see ``gigscope.streaming.runner``).
+
 The session takes its settings from spark-submit; set ``spark.checkpoint.dir``
 (or ``gigscope.output.dir``) to shared storage for jobs that write tables.
 """
@@ -20,7 +22,11 @@ if __package__ in (None, ""):
 def main(argv: list[str] | None = None) -> None:
     from gigscope.plans.catalog import JOBS
     from gigscope.session import build_session
+    from gigscope.streaming import runner
 
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["stream"]:
+        return runner.main(argv[1:])
     parser = argparse.ArgumentParser(prog="gigscope", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir", help="folder holding the input tables as <name>.parquet")

@@ -1,8 +1,12 @@
 """Streams over files that arrive in steps, including restarts from the checkpoint."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from gigscope.__main__ import main
 from gigscope.operators import dictionary, recommend, terms, ticks, vectors
+from gigscope.plans import refresh
+from gigscope.sources import sinks, tables
 from gigscope.streaming import dictionary as dictionary_stream
 from gigscope.streaming import pages as page_stream
 from gigscope.streaming import requests as request_stream
@@ -121,3 +125,31 @@ def test_logs_are_read_from_their_newest_epoch(spark, tmp_path):
         assert {r.k: r.v for r in log.compact(log.read(spark)).collect()} == expected
         assert len(log.read(spark).inputFiles()) <= 4 * 8
     assert log.read(spark).count() < 16
+
+
+def test_command_line_goes_on_with_a_stream(spark, tmp_path):
+    src, target, *outs = (str(tmp_path / p) for p in ("src", "target", "first", "second"))
+    files = fixtures.term_files(spark)
+    for part, out in zip(("file_name < 'artist_2'", "file_name >= 'artist_2'"), outs):
+        _arrive(files.where(part), src)
+        main(["stream", "terms", src, target, "--result", out])
+    first, second = (spark_rows(spark.read.parquet(out)) for out in outs)
+    assert sorted(second) == sorted(spark_rows(terms.flatten_term_files(files))) and 0 < len(first) < len(second)
+
+
+def test_command_line_streams_that_need_a_model(spark, sf0001, tmp_path):
+    model, src, target, out = (str(tmp_path / p) for p in ("model", "src", "target", "out"))
+    with pytest.raises(SystemExit):
+        main(["stream", "requests", src, target])
+    with pytest.raises(SystemExit):
+        main(["stream", "terms", src, target, "--model", model])
+    refresh.refresh_recommender(spark, sf0001, model)
+    _arrive(tables.rec_requests(spark, sf0001), src)
+    main(["stream", "requests", src, target, "--model", model, "--result", out])
+    want = refresh.recommend_venues_fitted(spark, sf0001, model).select("request_id", "venue_id")
+    assert sorted(spark_rows(spark.read.parquet(out).select("request_id", "venue_id"))) == sorted(spark_rows(want)) != []
+    _arrive(tables.event_pages(spark, sf0001), src + "-pages")
+    main(["stream", "venues", src + "-pages", target + "-venues", "--model", model, "--result", out + "-venues"])
+    artists = refresh.read_model(spark, sinks.VersionedTable(spark, model).latest())["artists"]
+    artists = vectors.unpack(artists, ["artist_id"])
+    assert spark.read.parquet(out + "-venues").count() == vectors.venue_vectors(tables.event_pages(spark, sf0001), artists).count() > 0
