@@ -1,9 +1,11 @@
 """The k-means fit and the refresh, checked by invariants (labels differ between fits)."""
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from gigscope.functions.vectors import dense_vector
+from gigscope.functions.vectors import dense_vector, normalize
 from gigscope.operators import clustering, estimates
 from gigscope.plans import refresh
 from gigscope.plans.model import ModelInputs
@@ -92,6 +94,15 @@ def test_dense_vector_fills_gaps(spark):
     assert [r[0] for r in dense.collect()] == [[0, 2, 0, 0, 3, 0], [0] * 6, [1, 0, 0, 0, 0, 9]]
 
 
+def test_long_vectors_are_scaled_in_one_pass(spark):
+    # With the length computed again for each entry, this takes 4 billion steps.
+    n = 65_536
+    entries = F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.struct(i, F.lit(2.0)))
+    start = time.monotonic()
+    value = spark.range(1).select(F.map_from_entries(entries).alias("feature")).select(normalize("feature")[n - 1]).first()[0]
+    assert value == 1 / n ** 0.5 and time.monotonic() - start < 20
+
+
 def test_vector_norms(spark):
     points = spark.createDataFrame([({0: 3.0, 1: 4.0},), ({},)], "feature MAP<INT,DOUBLE>")
     found = {r.kind: r for r in estimates.vector_norms(points, points.limit(0)).collect()}
