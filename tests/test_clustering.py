@@ -5,7 +5,7 @@ import time
 import numpy as np
 from pyspark.sql import functions as F
 
-from gigscope.functions.vectors import dense_vector, normalize
+from gigscope.functions.vectors import dense_vector, normalize, sparse_vector
 from gigscope.operators import clustering, estimates
 from gigscope.plans import refresh
 from gigscope.plans.model import ModelInputs
@@ -94,6 +94,12 @@ def test_dense_vector_fills_gaps(spark):
     assert [r[0] for r in dense.collect()] == [[0, 2, 0, 0, 3, 0], [0] * 6, [1, 0, 0, 0, 0, 9]]
 
 
+def test_vectors_of_a_long_dictionary_stay_sparse(spark):
+    points = spark.createDataFrame([({1: 2.0, 999_999: 3.0},), ({},)], "feature MAP<INT,DOUBLE>")
+    found = [r[0] for r in points.select(sparse_vector("feature", 1_000_000)).collect()]
+    assert [(len(v), v.indices.tolist(), v.values.tolist()) for v in found] == [(1_000_000, [1, 999_999], [2.0, 3.0]), (1_000_000, [], [])]
+
+
 def test_long_vectors_are_scaled_in_one_pass(spark):
     # With the length computed again for each entry, this takes 4 billion steps.
     n = 65_536

@@ -172,6 +172,17 @@ def test_large_metros_settle_from_a_partial_start(spark, tmp_path):
         assert np.linalg.norm(data[nearest == k].mean(0) - found["m"][k]) < 1e-4
 
 
+def test_a_step_moves_centres_to_the_mean_over_all_parts(spark, monkeypatch):
+    monkeypatch.setattr(metro_models, "PART_POINTS", 5)
+    rows = [("m", {0: float(i)}) for i in range(40)] + [("m", {1: 50.0})] * 3 + [("n", {})]
+    points = metro_models.dealt_points(metro_models.distinct_points(spark.createDataFrame(rows, "metro_id STRING, feature MAP<INT,DOUBLE>")))
+    start = [("m", [[1.0, 0.0], [0.0, 40.0], [-90.0, 0.0]]), ("n", [[0.0, 0.0]])]
+    moved = {r.metro_id: r for r in metro_models.lloyd_step(points, spark.createDataFrame(start, metro_models.CENTRES)).collect()}
+    assert points.where("metro_id = 'm'").select("part").distinct().count() > 1
+    assert moved["m"].centres == [[19.5, 0.0], [0.0, 50.0], [-90.0, 0.0]] and moved["m"].moved == 18.5
+    assert moved["n"].centres == [[0.0, 0.0]] and moved["n"].moved == 0
+
+
 def test_components_equal_an_eigendecomposition(spark, folder):
     m = ModelInputs(spark, folder, "test_reduction")
     points = dense([v.feature for v in m.venue_features.collect()], m.dimension)
