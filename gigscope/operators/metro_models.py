@@ -3,19 +3,22 @@
 Each metro starts from centres fitted on a bounded number of its distinct features.
 Lloyd steps over all points follow: every step moves the centres of all metros that
 have not settled, in one job.  A metro with few distinct features is settled by its
-start, and a metro with a third of all venues is spread over tasks like any other rows.
+start.  Points are dealt over parts of a metro once and stay in place: a step sends each
+part its metro's centres and gets back one sum per centre, so no task holds a large metro.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gigscope.functions.vectors import dense_vector, pack_entries, squared_norm
+from gigscope.functions.vectors import entries_of, squared_distances, squared_norm
 
 START_POINTS = 2000
+PART_POINTS = 4096
 SETTLED = 1e-6
 CENTRES = "metro_id STRING, centres ARRAY<ARRAY<DOUBLE>>"
 
@@ -69,26 +72,53 @@ def with_cluster(points: DataFrame, centres: DataFrame) -> DataFrame:
         .withColumn("cluster", (F.array_position("_d", F.array_min("_d")) - 1).cast("int")).drop("_d", "_norms", "centres")
 
 
-def lloyd_step(points: DataFrame, centres: DataFrame, dimension: int) -> DataFrame:
+def dealt_points(points: DataFrame) -> DataFrame:
+    """The points in parts of about ``PART_POINTS`` of one metro, each part in one task."""
+    sizes = points.groupBy("metro_id").agg(F.ceil(F.count("*") / PART_POINTS).alias("parts"))
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return points.join(sizes, "metro_id").select("metro_id", F.pmod(F.xxhash64("entries"), "parts").alias("part"), "weight", "feature") \
+        .repartition(tasks, "metro_id", "part").sortWithinPartitions("metro_id", "part")
+
+
+def _matrix(model: pa.Table) -> np.ndarray:
+    """The centres of a table with one metro, as rows."""
+    centres = model.column("centres").combine_chunks().flatten()
+    return centres.flatten().to_numpy().reshape(len(centres), -1)
+
+
+def lloyd_step(points: DataFrame, centres: DataFrame) -> DataFrame:
     """Each metro's centres moved to the mean of their points, and ``moved``, the longest way that one went.
 
-    Sums are per cluster and genre, added up in the tasks first.  A centre without points stays.
+    ``points`` comes from ``dealt_points``.  A centre without points stays.
     """
-    # The entry -1 stands for the point itself, so that its sum is the number of points.
-    entries = F.map_concat(F.create_map(F.lit(-1), F.lit(1.0)), "feature")
-    sums = with_cluster(points, centres).select("metro_id", "cluster", "weight", F.explode(entries).alias("genre", "value")) \
-        .groupBy("metro_id", "cluster", "genre").agg(F.sum(F.col("value") * F.col("weight")).alias("value"))
-    means = sums.groupBy("metro_id", "cluster").agg(
-        F.max(F.when(F.col("genre") == -1, F.col("value"))).alias("n"),
-        pack_entries(F.when(F.col("genre") >= 0, F.col("genre")), "value").alias("total")) \
-        .select("metro_id", "cluster", F.transform_values("total", lambda _, value: value / F.col("n")).alias("mean"))
-    before = centres.select("metro_id", F.posexplode("centres").alias("cluster", "centre"))
-    after = before.join(means, ["metro_id", "cluster"], "left") \
-        .withColumn("next", F.when(F.col("mean").isNull(), F.col("centre")).otherwise(dense_vector("mean", dimension)))
-    way = F.sqrt(F.aggregate(F.zip_with("centre", "next", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda t, x: t + x))
-    return after.groupBy("metro_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("cluster", "next"))), lambda x: x["next"]).alias("centres"),
-        F.max(way).alias("moved"))
+    sums_schema = pa.schema([("metro_id", pa.string()), ("sizes", pa.list_(pa.float64())), ("sums", pa.list_(pa.float64()))])
+    moved_schema = pa.schema([("metro_id", pa.string()), ("centres", pa.list_(pa.list_(pa.float64()))), ("moved", pa.float64())])
+
+    def add_up(rows: pa.Table, model: pa.Table) -> pa.Table:
+        if not len(rows) or not len(model):
+            return sums_schema.empty_table()
+        matrix, features, weights = _matrix(model), rows.column("feature").combine_chunks(), rows.column("weight").to_numpy()
+        mine = squared_distances(features, matrix).argmin(1)
+        genres, values, offsets = entries_of(features)
+        owner = np.repeat(np.arange(len(rows)), np.diff(offsets))
+        sums = np.bincount(mine[owner] * matrix.shape[1] + genres, values * weights[owner], matrix.size)
+        return pa.table([model.column("metro_id"), pa.array([np.bincount(mine, weights, len(matrix))]), pa.array([sums])], schema=sums_schema)
+
+    def move(parts: pa.Table, model: pa.Table) -> pa.Table:
+        if not len(parts) or not len(model):
+            return moved_schema.empty_table()
+        before = _matrix(model)
+        sizes, sums = (parts.column(name).combine_chunks().flatten().to_numpy().reshape(len(parts), -1).sum(0) for name in ("sizes", "sums"))
+        after = np.where(sizes[:, None] > 0, sums.reshape(before.shape) / np.maximum(sizes, 1)[:, None], before)
+        way = float(np.sqrt(((after - before) ** 2).sum(1)).max())
+        return pa.table([model.column("metro_id"), pa.array([list(after)]), pa.array([way])], schema=moved_schema)
+
+    centres = centres.select("metro_id", "centres")
+    # New names for the columns, as the parts come from the points.
+    asked = centres.join(points.select("metro_id", "part").distinct(), "metro_id").select("metro_id", "part", "centres").toDF("metro_id", "part", "centres")
+    sums = points.groupBy("metro_id", "part").cogroup(asked.groupBy("metro_id", "part")) \
+        .applyInArrow(add_up, "metro_id STRING, sizes ARRAY<DOUBLE>, sums ARRAY<DOUBLE>")
+    return sums.groupBy("metro_id").cogroup(centres.groupBy("metro_id")).applyInArrow(move, f"{CENTRES}, moved DOUBLE")
 
 
 def distinct_points(venues: DataFrame) -> DataFrame:
@@ -106,12 +136,16 @@ def fit(points: DataFrame, dimension: int, store, k: int = 28, max_iter: int = 1
     """
     open_ = store(starting_centres(points, dimension, k, max_iter, seed, start_points), "start")
     settled: list[DataFrame] = []
-    for step in range(max_iter):
-        moved = store(lloyd_step(points, open_, dimension), f"step-{step}")
-        settled.append(moved.where(F.col("moved") <= SETTLED).select("metro_id", "centres"))
-        open_ = moved.where(F.col("moved") > SETTLED).select("metro_id", "centres")
-        if open_.isEmpty():
-            break
+    dealt = dealt_points(points).persist()
+    try:
+        for step in range(max_iter):
+            moved = store(lloyd_step(dealt, open_), f"step-{step}")
+            settled.append(moved.where(F.col("moved") <= SETTLED).select("metro_id", "centres"))
+            open_ = moved.where(F.col("moved") > SETTLED).select("metro_id", "centres")
+            if open_.isEmpty():
+                break
+    finally:
+        dealt.unpersist()
     result = open_
     for part in settled:
         result = result.unionByName(part)
