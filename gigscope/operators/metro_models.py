@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gigscope.functions.vectors import entries_of, squared_distances, squared_norm
+from gigscope.functions.vectors import distances_to, entries_of, nearest_centre, squared_distances
 
 START_POINTS = 2000
 PART_POINTS = 4096
@@ -65,11 +65,8 @@ def with_cluster(points: DataFrame, centres: DataFrame) -> DataFrame:
     """Add ``cluster``: the nearest of the row's own metro's centres, exact ties to the lowest."""
     norms = F.transform("centres", lambda c: F.aggregate(c, F.lit(0.0), lambda total, x: total + x * x))
     known = centres.withColumn("_norms", norms)
-    entries, length = F.map_entries("feature"), squared_norm("feature")
-    dots = F.transform("centres", lambda c: F.aggregate(entries, F.lit(0.0), lambda total, e: total + e["value"] * F.element_at(c, e["key"] + 1)))
-    distances = F.zip_with(dots, "_norms", lambda dot, norm: F.greatest(length + norm - F.lit(2.0) * dot, F.lit(0.0)))
-    return points.join(known, "metro_id").withColumn("_d", distances) \
-        .withColumn("cluster", (F.array_position("_d", F.array_min("_d")) - 1).cast("int")).drop("_d", "_norms", "centres")
+    return points.join(known, "metro_id").withColumn("_d", distances_to("feature", F.col("centres"), F.col("_norms"))) \
+        .withColumn("cluster", nearest_centre("_d")).drop("_d", "_norms", "centres")
 
 
 def dealt_points(points: DataFrame) -> DataFrame:
