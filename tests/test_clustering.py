@@ -19,6 +19,29 @@ def test_assignment_picks_nearest_centre_with_low_index_ties(spark):
     assert got == [0, 3, 1, 0]
 
 
+def test_assignment_compares_whole_batches(spark):
+    rng = np.random.default_rng(5)
+    vectors, centres = rng.normal(size=(300, 40)), rng.normal(size=(7, 40))
+    rows = [(i, dict(enumerate(v.tolist()))) for i, v in enumerate(vectors)] + [(300, None)]
+    points = spark.createDataFrame(rows, "id INT, feature MAP<INT,DOUBLE>")
+    found = clustering.assign_clusters(points, centres.tolist(), with_distance=True)
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "simple")
+    assert "lambda" not in plan  # no function that runs entry by entry and centre by centre
+    distances = ((vectors[:, None] - centres) ** 2).sum(2)
+    *known, missing = found.orderBy("id").collect()
+    assert [r.cluster for r in known] == distances.argmin(1).tolist()
+    assert np.allclose([r.dist2 for r in known], distances.min(1))
+    assert missing.cluster is None and missing.dist2 is None
+    assert {r.cluster for r in clustering.assign_clusters(points, []).collect()} == {None}
+
+
+def test_assigned_clusters_of_scaled_vectors_can_be_joined(spark):
+    points = spark.createDataFrame([({0: 3.0},), ({1: 5.0},)], "feature MAP<INT,DOUBLE>").withColumn("feature", normalize("feature"))
+    names = spark.createDataFrame([(0, "first"), (1, "second")], "cluster INT, name STRING")
+    joined = clustering.assign_clusters(points, [[1.0, 0.0], [0.0, 1.0]]).join(names, "cluster")
+    assert sorted((r.name, r.feature) for r in joined.collect()) == [("first", {0: 1.0}), ("second", {1: 1.0})]
+
+
 def test_kmeans_recovers_separated_blobs(spark):
     rng = np.random.default_rng(3)
     rows = []
