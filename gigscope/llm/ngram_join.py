@@ -31,6 +31,7 @@ WORDS = 5
 THRESHOLD = 75  # per cent
 COMMON_SHINGLES = 1 << 19
 BUCKET_SHINGLES = 1 << 19
+PART_SHINGLES = 1 << 21
 BITMAP_BITS = 1 << 23
 MATRIX_CELLS = 1 << 22
 TILE_ROWS = 1024
@@ -174,11 +175,17 @@ def link_documents(docs: DataFrame) -> DataFrame:
     nearest = spark.read.parquet(path + "/nearest")
     placed = classes.join(nearest.toDF("class", "near"), "class", "left") \
         .join(nearest.toDF("near", "far"), "near", "left") \
-        .select("class", "n", F.xxhash64(F.coalesce("far", "near", "class"), F.floor(F.log(SIZE_BAND, "n"))).alias("group"))
+        .select("class", "doc_id", "n", F.xxhash64(F.coalesce("far", "near", "class"), F.floor(F.log(SIZE_BAND, "n"))).alias("group"))
     placed.write.parquet(path + "/placed")
     placed = spark.read.parquet(path + "/placed")
 
-    members = shared.select("bucket", F.explode("members").alias("class")).join(placed, "class")
+    # A class has shingles in many buckets.  Its group gets there in arrays, not in a row for each bucket.
+    parts = 1 + int(total) // PART_SHINGLES
+    by_part = placed.select("class", "group", "n", F.pmod("class", F.lit(parts)).alias("part")).groupBy("part")
+    members = shared.select("bucket", "members").mapInArrow(
+        lambda batches: _deal_members(batches, parts), "part long, bucket long, classes binary")
+    members = members.groupBy("part").cogroup(by_part).applyInArrow(
+        _with_groups, "bucket long, classes binary, groups binary, sizes binary")
     matrix = spark.read.parquet(path + "/shared").select("bucket", "tokens", "classes")
     queries = matrix.groupBy("bucket").cogroup(members.groupBy("bucket")) \
         .applyInArrow(_overlaps, "class long, group long, times long") \
@@ -195,6 +202,30 @@ def link_documents(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
 
 
+def _deal_members(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """The classes of every bucket, dealt over ``parts`` by class."""
+    for batch in batches:
+        for bucket, members in zip(batch.column("bucket").to_pylist(), batch.column("members")):
+            classes = members.values.to_numpy()
+            classes = classes[np.argsort(classes % parts, kind="stable")]
+            starts, ends = _bounds(classes % parts)
+            yield pa.RecordBatch.from_pydict({
+                "part": classes[starts] % parts, "bucket": np.full(len(starts), bucket, np.int64),
+                "classes": pa.array([classes[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())})
+
+
+def _with_groups(members: pa.Table, placed: pa.Table) -> pa.Table:
+    """Add the group and the set size of every class."""
+    names = placed.column("class").to_numpy()
+    by = np.argsort(names)
+    names, groups, sizes = names[by], placed.column("group").to_numpy()[by], placed.column("n").to_numpy()[by]
+    at = [np.searchsorted(names, np.frombuffer(classes, np.int64)) for classes in members.column("classes").to_pylist()]
+    return pa.table({
+        "bucket": members.column("bucket"), "classes": members.column("classes"),
+        "groups": pa.array([groups[k].tobytes() for k in at], pa.binary()),
+        "sizes": pa.array([sizes[k].tobytes() for k in at], pa.binary())})
+
+
 def _overlaps(matrix: pa.Table, owners: pa.Table) -> pa.Table:
     """How many prefix shingles each class shares with the union of its own group's others, and of lower groups.
 
@@ -204,9 +235,10 @@ def _overlaps(matrix: pa.Table, owners: pa.Table) -> pa.Table:
     tokens, classes = _gather(matrix)
     if not len(tokens):
         return schema.empty_table()
-    names, at = np.unique(owners.column("class").to_numpy(), return_index=True)
-    groups, group_of = np.unique(owners.column("group").to_numpy()[at], return_inverse=True)
-    size = owners.column("n").to_numpy()[at]
+    owner, group, size = (np.frombuffer(b"".join(owners.column(c).to_pylist()), np.int64) for c in ("classes", "groups", "sizes"))
+    names, at = np.unique(owner, return_index=True)
+    groups, group_of = np.unique(group[at], return_inverse=True)
+    size = size[at]
     low, high = np.full(len(groups), size.max()), np.zeros(len(groups), np.int64)
     np.minimum.at(low, group_of, size)
     np.maximum.at(high, group_of, size)
@@ -236,8 +268,8 @@ def _overlaps(matrix: pa.Table, owners: pa.Table) -> pa.Table:
 
 def _bounds(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of equal values."""
-    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
-    return starts, np.append(starts[1:], len(values))
+    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)])
+    return starts, np.append(starts[1:], len(values))[:len(starts)]
 
 
 def _able_to_qualify(queries: DataFrame, placed: DataFrame) -> DataFrame:
@@ -274,11 +306,11 @@ def _gather(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return tokens[new], classes[new]
 
 
-def _bitmap(classes: DataFrame) -> np.ndarray:
-    """A bit for every hash of the given classes, in a map of fixed size."""
-    at = F.pmod(F.col("class"), F.lit(BITMAP_BITS))
-    words = classes.groupBy(F.shiftright(at, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(class, {BITMAP_BITS}) & 63 as int))")).alias("bits")).toArrow()
+def _bitmap(keys: DataFrame) -> np.ndarray:
+    """A bit for every value of the column ``key``, in a map of fixed size."""
+    at = F.pmod(F.col("key"), F.lit(BITMAP_BITS))
+    words = keys.groupBy(F.shiftright(at, 6).alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(key, {BITMAP_BITS}) & 63 as int))")).alias("bits")).toArrow()
     bitmap = np.zeros(BITMAP_BITS // 64, np.int64)
     bitmap[words.column("word").to_numpy()] = words.column("bits").to_numpy()
     return np.unpackbits(bitmap.view(np.uint8), bitorder="little").astype(bool)
@@ -318,7 +350,8 @@ def _exact_links(docs: DataFrame, queries: DataFrame, placed: DataFrame, path: s
     """Open the groups that queries ask for and write links that connect all partners at the threshold.
 
     A large group is cut into blocks, and every two blocks meet in one task.  The
-    bitmap only spares most other documents the way to the join.
+    bitmap only spares most other documents the way to the join: of equal sets,
+    that of the lowest-numbered document goes there.
     """
     spark = docs.sparkSession
     visited = queries.where("`group` != own").select("group").distinct()
@@ -331,15 +364,19 @@ def _exact_links(docs: DataFrame, queries: DataFrame, placed: DataFrame, path: s
         .select("group", F.greatest(F.ceil(F.col("shingles") / BLOCK_SHINGLES), F.least(
             F.ceil(F.col("rows") / BLOCK_ROWS), F.lit(math.isqrt(tasks) + 1))).alias("blocks"))
     opened = opened.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("class"), "blocks"))
-    asked = spark.sparkContext.broadcast(np.packbits(_bitmap(opened.select("class"))))
+    first_of_class = placed.join(opened.select("class").distinct(), "class", "left_semi") \
+        .select(F.col("class").bitwiseXOR(F.coalesce("doc_id", F.lit(0))).alias("key"))
+    asked = spark.sparkContext.broadcast(np.packbits(_bitmap(first_of_class)))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap, seen = np.unpackbits(asked.value).view(bool), np.zeros(0, np.int64)
         for part, data, offsets in text_chunks(batches):
             shingles, at = shingle_sets(data, offsets)
-            names, first = np.unique(_class_ids(shingles, at), return_index=True)
-            new = bitmap[names % BITMAP_BITS] & ~np.isin(names, seen)
-            names, first = names[new], first[new]
+            names = _class_ids(shingles, at)
+            wanted = np.flatnonzero(bitmap[(names ^ part.column("doc_id").fill_null(0).to_numpy()) % BITMAP_BITS])
+            names, first = np.unique(names[wanted], return_index=True)
+            new = ~np.isin(names, seen)
+            names, first = names[new], wanted[first[new]]
             seen = np.concatenate([seen, names])
             sizes = np.diff(at)[first]
             yield pa.RecordBatch.from_pydict({
@@ -347,8 +384,7 @@ def _exact_links(docs: DataFrame, queries: DataFrame, placed: DataFrame, path: s
                     pa.array(np.append(0, np.cumsum(sizes)), pa.int32()),
                     pa.array(ragged(shingles, at[first], sizes).view(np.int64)))})
 
-    docs.mapInArrow(sets, "class long, shingles array<long>").write.parquet(path + "-sets")
-    found = spark.read.parquet(path + "-sets").groupBy("class").agg(F.first("shingles").alias("shingles"))
+    found = docs.mapInArrow(sets, "class long, shingles array<long>").groupBy("class").agg(F.first("shingles").alias("shingles"))
     meeting = opened.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
         .where("blocks = 1 or block != other") \
         .select("class", "group", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))

@@ -5,6 +5,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -171,3 +172,14 @@ def test_best_paths_of_random_trees(spark):
         expected |= {(tree, branch, i, place) for branch, (_, _, path) in enumerate(sorted(paths)[:2], 1) for place, i in enumerate(path)}
     found = chat.best_paths(spark.createDataFrame(rows, "conv_id long, id long, parent long, score double"), 2).collect()
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
+def test_a_class_in_many_buckets_is_one_entry_of_an_array():
+    shared = pa.RecordBatch.from_pydict({"bucket": [4, 7, 9], "members": [[-3, 2, 5], list(range(100)), []]})
+    dealt = [row for batch in ngram_join._deal_members(iter([shared]), 2) for row in batch.to_pylist()]
+    found = {(row["bucket"], row["part"]): np.frombuffer(row["classes"], np.int64).tolist() for row in dealt}
+    assert found == {(4, 0): [2], (4, 1): [-3, 5], (7, 0): list(range(0, 100, 2)), (7, 1): list(range(1, 100, 2))}
+    placed = pa.table({"class": [5, 2, -3], "group": [50, 20, 30], "n": [7, 8, 9]})
+    members = pa.table({"bucket": [4], "classes": [np.array([-3, 5]).tobytes()]})
+    (row,) = ngram_join._with_groups(members, placed).to_pylist()
+    assert [np.frombuffer(row[c], np.int64).tolist() for c in ("groups", "sizes")] == [[30, 50], [9, 7]]
