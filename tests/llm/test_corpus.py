@@ -183,3 +183,12 @@ def test_a_class_in_many_buckets_is_one_entry_of_an_array():
     members = pa.table({"bucket": [4], "classes": [np.array([-3, 5]).tobytes()]})
     (row,) = ngram_join._with_groups(members, placed).to_pylist()
     assert [np.frombuffer(row[c], np.int64).tolist() for c in ("groups", "sizes")] == [[30, 50], [9, 7]]
+
+
+def test_windows_of_dealt_slices_travel_in_arrays(spark):
+    rows = [(1, 10, 2, [5, 6, 7]), (1, 11, 2, [7, 9, 5]), (2, 12, 3, [5]), (3, 13, 1, None)]
+    by_shard = spark.createDataFrame(rows, "anchor long, content long, dealt long, hashes array<long>")
+    merged = suffix_dedup._merge_shards(by_shard)
+    assert {(r["content"], p["first"], p["last"]) for r in merged.collect() for p in r["ranges"]} == {
+        (10, 0, 1), (10, 2, 3), (11, 0, 1), (11, 2, 3)}
+    assert "Generate posexplode" not in merged._jdf.queryExecution().toString()
