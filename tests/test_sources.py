@@ -53,6 +53,8 @@ def test_landed_pages_round_trip_and_replace(spark, tmp_path):
     landed = events.landed_pages(pages).withColumn("metro_key", metro_key("metro_tag"))
     path = str(tmp_path / "landing")
     sinks.land_pages(landed, path)
+    # Written in place: moving page folders from a staging folder would leave no marker.
+    assert os.path.exists(os.path.join(path, "_SUCCESS"))
     sinks.land_pages(landed.where("page = 1"), path)
     back = files.scan_event_pages(spark, path)
     assert back.count() == 3
