@@ -121,7 +121,8 @@ def metro_venue_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One JSON document per answered request, written as JSON lines and returned."""
     m = ModelInputs(spark, data_dir, "recommendation_documents")
-    docs = recommend.recommendation_documents(_recs(m))
+    asked = sinks.materialize(recommend.places_asked(m.requests, m.requested_artist_clusters), f"{m.run_dir}/asked")
+    docs = recommend.recommendation_documents(asked, m.venue_clusters)
     path = f"{m.run_dir}/recommendation_documents"
     docs.write.mode("errorifexists").json(path)
     return spark.read.schema("request_id BIGINT, doc STRING").json(path)
