@@ -6,9 +6,11 @@ from collections import defaultdict
 from datetime import timedelta, timezone
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from gigscope.functions import nearest
 from gigscope.operators import backtest, metro_models, reduction, similarity, upcoming, vectors
 from gigscope.plans import recommender, refresh
 from gigscope.plans.model import ModelInputs
@@ -336,3 +338,30 @@ def test_hit_rates_without_cases_or_answers(spark):
     rates = {tuple(r) for r in backtest.hit_rates(booked, named).collect()}
     assert rates == {("x", 2, 2, 1, 0.5), ("y", 2, 0, 0, 0.0)}
     assert {tuple(r) for r in backtest.hit_rates(booked.limit(0), {"y": booked.limit(0)}).collect()} == {("y", 0, 0, 0, None)}
+
+
+def test_best_matches_equal_brute_force_over_many_slices(monkeypatch):
+    rng = np.random.default_rng(5)
+
+    def table(count):
+        genres = [np.unique(rng.zipf(1.4, 9) % 60).astype(np.int32) for _ in range(count)]
+        genres[3:9] = [genres[3]] * 6  # copies, so that there are ties
+        parts = [np.linspace(1, 2, len(g)) / np.linalg.norm(np.linspace(1, 2, len(g))) for g in genres]
+        matrix = np.zeros((count, 60))
+        for row, g, p in zip(matrix, genres, parts):
+            row[g] = p
+        return pa.table({"genres": genres, "parts": parts}), matrix
+
+    (left, asked), (right, listed) = table(150), table(400)
+    scores = np.round(asked @ listed.T, 9)
+    want = np.argsort(-scores, axis=1, kind="stable")
+    for first, slices, step_cost in ((1024, 8192, 60_000), (20, 33, 0), (3, 50, 10 ** 9), (7, 64, 300)):
+        monkeypatch.setattr(nearest, "FIRST_COLUMNS", first)
+        monkeypatch.setattr(nearest, "COLUMNS", slices)
+        monkeypatch.setattr(nearest, "STEP_COST", step_cost)
+        for n in (1, 5, 500):
+            rows, places, found = nearest.best_matches(left, right, n)
+            assert rows.tolist() == np.repeat(np.arange(150), min(n, 400)).tolist()
+            assert np.allclose(found, np.take_along_axis(scores, want[:, :n], 1).ravel(), rtol=0, atol=2e-9)
+            assert np.allclose(scores[rows, places], found, rtol=0, atol=2e-9)
+            assert (places.reshape(150, -1) == want[:, :n]).mean() > 0.99
