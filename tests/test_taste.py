@@ -365,3 +365,8 @@ def test_best_matches_equal_brute_force_over_many_slices(monkeypatch):
             assert np.allclose(found, np.take_along_axis(scores, want[:, :n], 1).ravel(), rtol=0, atol=2e-9)
             assert np.allclose(scores[rows, places], found, rtol=0, atol=2e-9)
             assert (places.reshape(150, -1) == want[:, :n]).mean() > 0.99
+
+
+def test_thousands_of_rows_are_compared_without_sending_them_repeatedly(spark):
+    rows = spark.range(20_000).selectExpr("'m' AS group", "CAST(id AS STRING) AS id")
+    assert similarity._tiles(rows, "row", similarity.TILE).select("row").distinct().count() == 1
